@@ -1,0 +1,83 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task.  When a single customer
+holds a third of the payments, that task does a third of the work.  Here the
+hot keys are found first: keys holding more than ``hot_share`` of the left
+rows.  There can be at most ``1 / hot_share`` of them, so that small key list
+is safe to broadcast.  Left rows of a hot key are spread over
+``salt_buckets`` salts by a deterministic hash of the row (so a retried task
+sends every row to the same place again), and the matching right rows are
+copied once per salt.  Other keys join unchanged on salt 0.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_HOT = "__hot_key"
+_SALT = "__salt"
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
+    """Keys holding more than ``hot_share`` of the rows (at most ``1/hot_share`` rows)."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") > total * F.lit(hot_share))
+        .select(F.col(key).alias(_HOT))
+    )
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    hot_share: float = 0.01,
+    salt_buckets: int = 32,
+) -> DataFrame:
+    """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys salted.
+
+    ``how`` is 'inner' or 'left'.  Columns are those of ``left`` then ``right``;
+    the two key columns must have different names.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+    hot = F.broadcast(hot_keys(left, left_key, hot_share))
+    left_cols = left.columns
+    right_cols = right.columns
+
+    row_hash = F.xxhash64(*[F.col(c) for c in left_cols])
+    salted_left = (
+        left.join(hot, F.col(left_key) == F.col(_HOT), "left")
+        .withColumn(
+            _SALT,
+            F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(
+                F.lit(0)
+            ),
+        )
+        .drop(_HOT)
+    )
+    salted_right = (
+        right.join(hot, F.col(right_key) == F.col(_HOT), "left")
+        .withColumn(
+            _SALT,
+            F.explode(
+                F.when(
+                    F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+                ).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop(_HOT)
+        .withColumnRenamed(_SALT, "__rsalt")
+    )
+    joined = salted_left.join(
+        salted_right,
+        (F.col(left_key) == F.col(right_key)) & (F.col(_SALT) == F.col("__rsalt")),
+        how,
+    )
+    return joined.select(*[salted_left[c] for c in left_cols], *[salted_right[c] for c in right_cols])

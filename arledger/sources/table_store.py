@@ -1,0 +1,159 @@
+"""Typed tables that are replaced or appended to atomically.
+
+Spark's plain Parquet overwrite deletes the old files before writing the new
+ones, so a job stopped halfway leaves a table empty or half written.  Here
+every write first lands in a fresh folder of its own (a *segment*), invisible
+to readers.  A single append to the table's commit log, itself one Spark
+write job, then makes the segments of one or more tables visible together.
+A reader takes, per table, the segments committed since its last replace.
+
+* A stopped job leaves at most uncommitted segments, which readers ignore;
+  rerunning it commits new ones.  Readers see each table's old or new
+  contents, never a mix.
+* A commit may carry a *token* (for example a stream batch id or a file
+  name); committing a token that is already in the log is skipped, which
+  makes replayed batches and rerun steps idempotent.
+
+Segments of earlier versions stay on storage; expiring them is left to the
+operator's retention policy.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG = "_commits"
+
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.StringType()),
+        T.StructField("token", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("segment", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("schema_json", T.StringType()),
+    ]
+)
+
+
+def _new_id() -> str:
+    # Sortable by time, unique across writers.
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+@dataclass
+class StagedWrite:
+    """A segment written but not yet committed."""
+
+    table: str
+    segment: str
+    mode: str
+    schema_json: str
+
+
+class TableStore:
+    """Tables under one root folder, with an append-only commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- writing ----------------------------------------------------------
+    def stage(self, table: str, df: DataFrame, mode: str = "replace") -> StagedWrite:
+        """Write ``df`` to a new segment of ``table`` without publishing it."""
+        if mode not in ("replace", "append"):
+            raise ValueError(f"unknown write mode {mode!r}")
+        segment = f"{self.root}/{table}/seg-{_new_id()}"
+        df.write.mode("errorifexists").parquet(segment)
+        return StagedWrite(table, segment, mode, df.schema.json())
+
+    def commit(self, writes: list[StagedWrite], token: str | None = None) -> bool:
+        """Publish staged segments of one or more tables together.
+
+        Returns False (and publishes nothing) when ``token`` was committed before.
+        """
+        if token is not None and self.has_token(token):
+            return False
+        seq = _new_id()
+        rows = [(seq, token, w.table, w.segment, w.mode, w.schema_json) for w in writes]
+        if not rows:
+            rows = [(seq, token, None, None, "marker", None)]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{_LOG}"
+        )
+        return True
+
+    def replace(self, table: str, df: DataFrame, token: str | None = None) -> bool:
+        """Replace the contents of ``table`` (creating it if absent) in one step."""
+        if token is not None and self.has_token(token):
+            return False
+        return self.commit([self.stage(table, df, "replace")], token)
+
+    def append(self, table: str, df: DataFrame, token: str | None = None) -> bool:
+        """Append ``df`` to ``table`` in one step."""
+        if token is not None and self.has_token(token):
+            return False
+        return self.commit([self.stage(table, df, "append")], token)
+
+    def create_if_absent(self, table: str, schema: T.StructType) -> None:
+        """Create ``table`` empty when no commit names it yet."""
+        if not self.exists(table):
+            empty = self.spark.createDataFrame([], schema)
+            self.commit([self.stage(table, empty, "replace")])
+
+    # -- reading ----------------------------------------------------------
+    def log(self) -> DataFrame:
+        """The commit log (empty when nothing was committed)."""
+        path = f"{self.root}/{_LOG}"
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], _LOG_SCHEMA)
+            raise
+
+    def has_token(self, token: str) -> bool:
+        return self.log().where(F.col("token") == token).limit(1).count() > 0
+
+    def _live_segments(self, table: str) -> list[tuple[str, str]]:
+        # The commit log holds one row per committed segment: small metadata.
+        rows = (
+            self.log()
+            .where(F.col("table_name") == table)
+            .select("seq", "segment", "mode", "schema_json")
+            .orderBy("seq", "segment")
+            .collect()
+        )
+        live: list[tuple[str, str]] = []
+        for row in rows:
+            if row["mode"] == "replace":
+                live = []
+            live.append((row["segment"], row["schema_json"]))
+        return live
+
+    def exists(self, table: str) -> bool:
+        return bool(self._live_segments(table)) or (
+            self.log().where(F.col("table_name") == table).limit(1).count() > 0
+        )
+
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The committed contents of ``table``."""
+        live = self._live_segments(table)
+        if not live:
+            if schema is None:
+                raise ValueError(f"table {table!r} does not exist under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        if schema is None:
+            schema = T.StructType.fromJson(json.loads(live[-1][1]))
+        return self.spark.read.schema(schema).parquet(*[seg for seg, _ in live])
+
+    def tokens(self) -> DataFrame:
+        """Tokens committed so far (one row each)."""
+        return self.log().where(F.col("token").isNotNull()).select("token").distinct()
