@@ -99,8 +99,8 @@ def typed_customers(raw_customers: DataFrame) -> DataFrame:
     return raw_customers.select(
         "line_id",
         parse_int64("id_text").alias("id"),
-        parse_int64(sentinel_if_empty("extra1")).alias("extra1"),
-        parse_int64(sentinel_if_empty("extra2")).alias("extra2"),
+        _int64_or_sentinel("extra1").alias("extra1"),
+        _int64_or_sentinel("extra2").alias("extra2"),
         F.when(F.col("phone") == "", F.lit("-1"))
         .otherwise(normalize_phone("phone"))
         .alias("phone"),
@@ -108,6 +108,11 @@ def typed_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def _int64_or_sentinel(text: str):
+    # An empty optional number is stored as the sentinel -1.
+    return F.when(F.col(text) == "", F.lit(-1).cast("bigint")).otherwise(parse_int64(text))
+
+
 def fill_sentinels(raw_customers: DataFrame) -> DataFrame:
     """Fields 1-3 as text, '-1' where empty ('0' and '0000' stay)."""
     return raw_customers.select(
