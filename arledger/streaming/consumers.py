@@ -1,0 +1,101 @@
+"""What the file gate does with complete files: loads, totals and report sheets.
+
+Each consumer stages table writes from the lines of newly complete files;
+the gate publishes them together with its own bookkeeping in one commit.
+Running totals are kept as tables merged per batch (one row per date or per
+id), so their size follows the number of dates and customers, not of lines.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from arledger.functions.measures import TOTAL_TYPE
+from arledger.operators import debtor
+from arledger.operators.directory import DIRECTORY_SCHEMA, directory_entries, merge_directory
+from arledger.operators.landed import payment_facts, report_customer_lines
+from arledger.plans.load import stored_customers, stored_payments
+from arledger.sources.table_store import StagedWrite, TableStore
+
+LOADED_CUSTOMERS = "customers"
+LOADED_PAYMENTS = "payments"
+DAILY_TOTALS = "daily_totals"
+ID_TOTALS = "id_totals"
+DIRECTORY = "customer_directory"
+
+_TOTAL = T.DecimalType(28, 2)
+DAILY_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("payment_date", T.DateType()),
+        T.StructField("owed", _TOTAL),
+        T.StructField("received", _TOTAL),
+    ]
+)
+ID_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("owed", _TOTAL),
+        T.StructField("received", _TOTAL),
+    ]
+)
+
+
+def _add_totals(current: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    both = current.select(key, "owed", "received").unionByName(new.select(key, "owed", "received"))
+    return both.groupBy(key).agg(
+        F.sum("owed").cast(TOTAL_TYPE).alias("owed"),
+        F.sum("received").cast(TOTAL_TYPE).alias("received"),
+    )
+
+
+def load_tables(store: TableStore, customers: DataFrame, payments: DataFrame) -> list[StagedWrite]:
+    """Append the accepted files' rows (load rules) to the customers and payments tables."""
+    return [
+        store.stage(LOADED_CUSTOMERS, stored_customers(customers), "append"),
+        store.stage(LOADED_PAYMENTS, stored_payments(payments), "append"),
+    ]
+
+
+def daily_totals(store: TableStore, customers: DataFrame, payments: DataFrame) -> list[StagedWrite]:
+    """Add the accepted payments (report rules) to the per-date totals."""
+    new = debtor.daily_ledger(payment_facts(payments))
+    current = store.read(DAILY_TOTALS, DAILY_TOTALS_SCHEMA)
+    return [store.stage(DAILY_TOTALS, _add_totals(current, new, "payment_date"), "replace")]
+
+
+def customer_totals(store: TableStore, customers: DataFrame, payments: DataFrame) -> list[StagedWrite]:
+    """Merge accepted customer files into the directory and add payments to per-id totals.
+
+    Payments are totalled by id text whether or not the customer has landed
+    yet, so a payment arriving before its customer is attributed once the
+    customer appears.
+    """
+    entries = directory_entries(report_customer_lines(customers))
+    directory = merge_directory(store.read(DIRECTORY, DIRECTORY_SCHEMA), entries)
+    new_totals = debtor.totals_per_customer_id(payment_facts(payments))
+    totals = _add_totals(store.read(ID_TOTALS, ID_TOTALS_SCHEMA), new_totals, "customer_id")
+    return [
+        store.stage(DIRECTORY, directory, "replace"),
+        store.stage(ID_TOTALS, totals, "replace"),
+    ]
+
+
+def read_daily_ledger(store: TableStore) -> DataFrame:
+    """The daily ledger as of the last commit."""
+    daily = store.read(DAILY_TOTALS, DAILY_TOTALS_SCHEMA)
+    return daily.select(
+        "payment_date",
+        F.date_format("payment_date", "dd/MM/yyyy").alias("date_label"),
+        "owed",
+        "received",
+    )
+
+
+def read_customer_balances(store: TableStore) -> DataFrame:
+    """Customer balances as of the last commit (with ``first_seen`` for ordering)."""
+    directory = store.read(DIRECTORY, DIRECTORY_SCHEMA)
+    totals = store.read(ID_TOTALS, ID_TOTALS_SCHEMA)
+    balances = debtor.attach_totals(directory.select("id", "name"), totals)
+    return balances.join(directory.select("id", F.col("first_key").alias("first_seen")), "id")

@@ -1,0 +1,135 @@
+"""Holding landed files back until they are complete, inside a stream.
+
+Whole-file rejection needs every line of a file before deciding it.  Lines
+of one file land within seconds of each other, so a file counts as complete
+once the stream's event time (the latest ``loaded_at`` seen) has moved
+``quiet_seconds`` past the file's last line.  :meth:`FileGate.flush` decides
+every file still open, for when the input is known to be drained.
+
+Per micro-batch, the gate:
+
+1. adds the batch's lines to the open lines (files not yet decided);
+2. writes that set once (cutting the lineage of the batch) and finds the
+   complete files with a per-file aggregate;
+3. hands the complete files' lines to its consumers, which stage their
+   table writes (accepted rows, updated totals, ...);
+4. publishes the consumers' writes, the remaining open lines and the list of
+   decided files in one commit, tagged with the batch id;
+5. calls ``on_commit`` (for example to republish report sheets).
+
+A replayed batch finds its tag in the commit log and changes nothing; a batch
+stopped before its commit left nothing visible, so the replay does all of
+it.  The open lines are bounded by the quiet period, not by the history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from arledger.schemas import LINE_SCHEMA
+from arledger.sources.table_store import StagedWrite, TableStore
+
+OPEN_LINES = "open_lines"
+DECIDED_FILES = "decided_files"
+
+# Landed lines with the kind of file they came in: 'customers' or 'payments'.
+GATE_SCHEMA = T.StructType(list(LINE_SCHEMA.fields) + [T.StructField("kind", T.StringType())])
+
+DECIDED_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("last_loaded_at", T.TimestampType()),
+    ]
+)
+
+# A consumer receives the store and the complete files' customer and payment
+# lines, and returns the writes it staged.
+Consumer = Callable[[TableStore, DataFrame, DataFrame], list[StagedWrite]]
+
+
+class FileGate:
+    """A ``foreachBatch`` handler that releases landed files once complete."""
+
+    def __init__(
+        self,
+        store: TableStore,
+        consumers: list[Consumer],
+        quiet_seconds: int = 600,
+        on_commit: Callable[[TableStore, str], None] | None = None,
+    ):
+        self.store = store
+        self.consumers = consumers
+        self.quiet_seconds = quiet_seconds
+        self.on_commit = on_commit
+
+    # Structured Streaming calls this once per micro-batch.
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._step(batch.select(*GATE_SCHEMA.fieldNames()), f"batch-{batch_id}", final=False)
+
+    def flush(self, token: str = "flush") -> None:
+        """Decide every open file now (the input is drained)."""
+        self._step(None, token, final=True)
+
+    def _step(self, batch: DataFrame | None, token: str, final: bool) -> None:
+        store = self.store
+        if store.has_token(token):
+            return
+        spark = store.spark
+        lines = store.read(OPEN_LINES, GATE_SCHEMA)
+        if batch is not None:
+            lines = lines.unionByName(batch)
+        staged = store.stage("gate_lines", lines, "replace")
+        lines = spark.read.schema(GATE_SCHEMA).parquet(staged.segment)
+
+        per_file = lines.groupBy("kind", "file_name").agg(
+            F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("last_loaded_at")
+        )
+        if final:
+            complete = per_file
+        else:
+            latest = lines.agg(F.max("loaded_at").alias("t")).first()["t"]
+            if latest is None:
+                complete = per_file.limit(0)
+            else:
+                cutoff = F.lit(latest) - F.make_interval(secs=F.lit(self.quiet_seconds))
+                complete = per_file.where(F.col("last_loaded_at") < cutoff)
+        staged_complete = store.stage("gate_complete", complete.select(*DECIDED_SCHEMA.fieldNames()))
+        complete = spark.read.schema(DECIDED_SCHEMA).parquet(staged_complete.segment)
+
+        keys = complete.select("kind", "file_name")
+        done = lines.join(keys, ["kind", "file_name"], "left_semi")
+        remaining = lines.join(keys, ["kind", "file_name"], "left_anti")
+        customers = done.where(F.col("kind") == "customers").select(*LINE_SCHEMA.fieldNames())
+        payments = done.where(F.col("kind") == "payments").select(*LINE_SCHEMA.fieldNames())
+
+        writes: list[StagedWrite] = []
+        for consume in self.consumers:
+            writes.extend(consume(store, customers, payments))
+        writes.append(store.stage(OPEN_LINES, remaining, "replace"))
+        writes.append(StagedWrite(DECIDED_FILES, staged_complete.segment, "append", staged_complete.schema_json))
+        if store.commit(writes, token=token) and self.on_commit is not None:
+            self.on_commit(store, token)
+
+    def decided_files(self) -> DataFrame:
+        return self.store.read(DECIDED_FILES, DECIDED_SCHEMA)
+
+
+def tag_lines(customer_stream: DataFrame | None, payment_stream: DataFrame | None) -> DataFrame:
+    """One stream of landed lines from the customer and/or payment line streams."""
+    parts = []
+    if customer_stream is not None:
+        parts.append(customer_stream.select(*LINE_SCHEMA.fieldNames()).withColumn("kind", F.lit("customers")))
+    if payment_stream is not None:
+        parts.append(payment_stream.select(*LINE_SCHEMA.fieldNames()).withColumn("kind", F.lit("payments")))
+    if not parts:
+        raise ValueError("at least one line stream is needed")
+    stream = parts[0]
+    for part in parts[1:]:
+        stream = stream.unionByName(part)
+    return stream
