@@ -67,8 +67,6 @@ def scan_missing_as_empty(spark: SparkSession, path: str, schema=LINE_SCHEMA) ->
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")() or "") or (
-            "Path does not exist" in str(err)
-        ):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise

@@ -1,0 +1,25 @@
+"""The salted join gives exactly the plain join's rows, hot keys included."""
+
+from collections import Counter
+
+from arledger.operators.joins import hot_keys, salted_join
+
+
+def test_salted_left_join_equals_plain_join_with_a_hot_key(spark):
+    # A third of the left rows share key 17; some keys are null or unmatched.
+    left_rows = [(17, i) for i in range(300)] + [(i % 50, i) for i in range(600)] + [(None, 1), (999, 2)]
+    right_rows = [(17, "a"), (17, "b"), (3, "c"), (None, "n")] + [(i, f"r{i}") for i in range(40, 50)]
+    left = spark.createDataFrame(left_rows, "customer_id int, v int")
+    right = spark.createDataFrame(right_rows, "id int, name string")
+    salted = salted_join(left, right, "customer_id", "id", how="left", hot_share=0.1, salt_buckets=8)
+    plain = left.join(right, left["customer_id"] == right["id"], "left")
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    assert [r[0] for r in hot_keys(left, "customer_id", 0.1).collect()] == [17]
+
+
+def test_salted_inner_join_equals_plain_join(spark):
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0)], "k int, v int")
+    right = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z")], "rk int, w string")
+    salted = salted_join(left, right, "k", "rk", how="inner", hot_share=0.2, salt_buckets=4)
+    plain = left.join(right, left["k"] == right["rk"], "inner")
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))

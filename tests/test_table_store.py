@@ -1,0 +1,30 @@
+"""Atomic replace, append and replay-safe commits of the table store."""
+
+from arledger.sources.table_store import TableStore
+
+
+def values(df):
+    return sorted(r[0] for r in df.collect())
+
+
+def test_replace_append_and_tokens(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.create_if_absent("t", spark.createDataFrame([], "v int").schema)
+    assert values(store.read("t")) == []
+    store.replace("t", spark.createDataFrame([(1,), (2,)], "v int"))
+    store.append("t", spark.createDataFrame([(3,)], "v int"), token="a")
+    assert store.append("t", spark.createDataFrame([(3,)], "v int"), token="a") is False
+    assert values(store.read("t")) == [1, 2, 3]
+    store.replace("t", spark.createDataFrame([(9,)], "v int"))
+    assert values(store.read("t")) == [9]
+
+
+def test_staged_writes_stay_invisible_until_committed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.replace("a", spark.createDataFrame([(1,)], "v int"))
+    store.replace("b", spark.createDataFrame([(1,)], "v int"))
+    staged_a = store.stage("a", spark.createDataFrame([(2,)], "v int"))
+    staged_b = store.stage("b", spark.createDataFrame([(2,)], "v int"))
+    assert values(store.read("a")) == [1] and values(store.read("b")) == [1]
+    store.commit([staged_a, staged_b])
+    assert values(store.read("a")) == [2] and values(store.read("b")) == [2]
