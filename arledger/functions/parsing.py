@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a landed line: Python's notion of white
 # space (str.strip), i.e. the Unicode White_Space set plus the four ASCII
-# information separators 0x1C-0x1F.  Written as a Java regex character class.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r \\x1C-\\x1F\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# information separators 0x1C-0x1F.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 FIELD_SEPARATOR = ";"
@@ -33,10 +34,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_line(line: Column | str) -> Column:
-    """Remove white space from both ends of a line, never from inside it."""
-    return F.regexp_replace(
-        _col(line), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
-    )
+    """Remove white space from both ends of a line, never from inside it.
+
+    ``btrim`` strips any of the listed characters without a regex engine.
+    """
+    return F.btrim(_col(line), F.lit(WHITESPACE))
 
 
 def split_fields(stripped: Column | str) -> Column:

@@ -243,7 +243,7 @@ def fill_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- debtor report (landed files) ---------------------------------------------------
 def _report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.dedupe_customers(landed.report_customer_lines(customer_lines(spark, data_dir)))
+    return landed.report_customers(customer_lines(spark, data_dir))
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,19 +267,19 @@ def known_customer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return debtor.customer_balances(_report_customers(spark, data_dir), _facts(spark, data_dir)).select(
+    return debtor.customer_balances(_report_customers(spark, data_dir), payment_lines(spark, data_dir)).select(
         "id", "name", "owed", "received"
     )
 
 
 def attach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = debtor.customer_directory(_report_customers(spark, data_dir))
-    totals = debtor.totals_per_customer_id(_facts(spark, data_dir))
+    totals = debtor.totals_per_customer_id(payment_lines(spark, data_dir))
     return debtor.attach_totals(directory, totals)
 
 
 def daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return debtor.daily_ledger(_facts(spark, data_dir))
+    return debtor.daily_ledger(payment_lines(spark, data_dir))
 
 
 def unpack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def unpack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return debtor.distinct_dates(_facts(spark, data_dir))
+    return debtor.distinct_dates(payment_lines(spark, data_dir))
 
 
 def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,12 +297,12 @@ def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    balances = debtor.customer_balances(_report_customers(spark, data_dir), _facts(spark, data_dir))
+    balances = debtor.customer_balances(_report_customers(spark, data_dir), payment_lines(spark, data_dir))
     return number_rows(balances, ["first_seen"]).select("row_no", "id", "name", "owed", "received")
 
 
 def orphan_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return debtor.orphan_payment_lines(_facts(spark, data_dir), _report_customers(spark, data_dir))
+    return debtor.orphan_payment_lines(payment_lines(spark, data_dir), _report_customers(spark, data_dir))
 
 
 def relisted_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,10 +319,11 @@ def compare_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debtor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both debtor sheets as CSV datasets, then return them as one DataFrame."""
-    lines_c, lines_p = customer_lines(spark, data_dir), payment_lines(spark, data_dir)
-    sheets = reports.debtor_sheets(lines_c, lines_p)
-    reports.publish_sheets(reports.debtor_exports(lines_c, lines_p), run_folder(spark, "debtor-report"))
-    return reports.debtor_report_from_sheets(sheets)
+    out = run_folder(spark, "debtor-report")
+    report = reports.debtor_report(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
+    report = reports.materialize(spark, report, f"{out}/report")
+    reports.publish_sheets(reports.debtor_exports(report), f"{out}/sheets")
+    return report
 
 
 # -- financial report (stored tables) -------------------------------------------------
@@ -384,17 +385,21 @@ def shared_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financial_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both financial sheets as CSV datasets, then return them as one DataFrame."""
-    payments, customers = ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir)
-    reports.publish_sheets(reports.financial_exports(payments, customers), run_folder(spark, "financial-report"))
-    return reports.financial_report(payments, customers)
+    out = run_folder(spark, "financial-report")
+    report = reports.financial_report(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+    report = reports.materialize(spark, report, f"{out}/report")
+    reports.publish_sheets(reports.financial_exports(report), f"{out}/sheets")
+    return report
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four report sheets and read back their headers and row counts."""
     out = run_folder(spark, "export-report")
-    sheets = reports.financial_exports(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
-    sheets.update(reports.debtor_exports(customer_lines(spark, data_dir), payment_lines(spark, data_dir)))
-    paths = reports.publish_sheets(sheets, out)
+    financial_sheets = reports.financial_report(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+    debtor_sheets = reports.debtor_report(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
+    sheets = reports.financial_exports(financial_sheets)
+    sheets.update(reports.debtor_exports(debtor_sheets))
+    paths = reports.publish_sheets(sheets, f"{out}/sheets")
     return reports.read_back_sheets(spark, paths)
 
 
@@ -439,5 +444,6 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "load-and-report")
     load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
     payments, customers = store.read(load.PAYMENTS), store.read(load.CUSTOMERS)
-    reports.publish_sheets(reports.financial_exports(payments, customers), f"{store.root}/report")
-    return reports.financial_report(payments, customers)
+    report = reports.materialize(spark, reports.financial_report(payments, customers), f"{store.root}/report")
+    reports.publish_sheets(reports.financial_exports(report), f"{store.root}/sheets")
+    return report

@@ -11,20 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arledger.functions import display_date, owed, received
+from arledger.functions import display_date
+from arledger.operators.landed import payment_totals
 from arledger.functions.measures import TOTAL_TYPE, zero
 from arledger.operators.validation import line_order_key
 
 
 
 def customer_directory(customers: DataFrame) -> DataFrame:
-    """Every id of :func:`dedupe_customers` with its name and two zero balances."""
+    """Every landed customer id with its name and two zero balances.
+
+    ``customers`` is :func:`report_customers` (or :func:`dedupe_customers`).
+    """
     return customers.select("id", "name", zero().alias("owed"), zero().alias("received"))
 
 
-def totals_per_customer_id(facts: DataFrame) -> DataFrame:
-    """Owed and received per customer id text (partial aggregation before the shuffle)."""
-    return facts.groupBy("customer_id").agg(owed(), received())
+def totals_per_customer_id(payment_lines: DataFrame) -> DataFrame:
+    """Owed and received per customer id text over accepted payment files."""
+    return payment_totals(payment_lines, ["customer_id"]).select("customer_id", "owed", "received")
 
 
 def attach_totals(directory: DataFrame, totals: DataFrame) -> DataFrame:
@@ -43,28 +47,26 @@ def attach_totals(directory: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_balances(customers: DataFrame, facts: DataFrame) -> DataFrame:
+def customer_balances(customers: DataFrame, payment_lines: DataFrame) -> DataFrame:
     """Owed and received per landed customer id, every customer listed.
 
-    ``customers`` is the output of :func:`dedupe_customers`; the result keeps
-    its ``first_seen`` column for report ordering.
+    ``customers`` is :func:`report_customers`; the result keeps its
+    ``first_seen`` column for report ordering.
     """
-    balances = attach_totals(customer_directory(customers), totals_per_customer_id(facts))
+    balances = attach_totals(customer_directory(customers), totals_per_customer_id(payment_lines))
     return balances.join(customers.select("id", "first_seen"), "id")
 
 
-def daily_ledger(facts: DataFrame) -> DataFrame:
-    """Owed and received per payment date with a dd/MM/yyyy label."""
-    return (
-        facts.groupBy("payment_date")
-        .agg(owed(), received())
-        .select("payment_date", display_date("payment_date").alias("date_label"), "owed", "received")
+def daily_ledger(payment_lines: DataFrame) -> DataFrame:
+    """Owed and received per payment date of accepted payment files, with a dd/MM/yyyy label."""
+    return payment_totals(payment_lines, ["payment_date"]).select(
+        "payment_date", display_date("payment_date").alias("date_label"), "owed", "received"
     )
 
 
-def distinct_dates(facts: DataFrame) -> DataFrame:
+def distinct_dates(payment_lines: DataFrame) -> DataFrame:
     """Dates carrying at least one accepted payment line."""
-    return facts.select("payment_date").distinct()
+    return payment_totals(payment_lines, ["payment_date"]).select("payment_date")
 
 
 def known_customer_payments(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -74,18 +76,14 @@ def known_customer_payments(facts: DataFrame, customers: DataFrame) -> DataFrame
     ).select("line_id", "customer_id", "payment_date", "amount", "paid")
 
 
-def orphan_payment_lines(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def orphan_payment_lines(payment_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per unknown customer id text: lines, owed, received, first and last date.
 
     The per-id aggregate comes first (combined on each map task), so the
     anti-join sees one row per id however skewed the payments are.
     """
-    per_id = facts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        owed(),
-        received(),
-        F.min("payment_date").alias("first_date"),
-        F.max("payment_date").alias("last_date"),
+    per_id = payment_totals(payment_lines, ["customer_id"]).select(
+        "customer_id", "lines", "owed", "received", "first_date", "last_date"
     )
     return per_id.join(
         customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arledger.operators.validation import line_order_key
+from arledger.operators.landed import report_customers
 
 _ORDER = T.StructType(
     [
@@ -34,14 +34,10 @@ DIRECTORY_SCHEMA = T.StructType(
 )
 
 
-def directory_entries(report_customers: DataFrame) -> DataFrame:
-    """Directory entries of accepted customer lines (see ``report_customer_lines``)."""
-    order = line_order_key()
-    return report_customers.groupBy("id").agg(
-        F.max_by("name", order).alias("name"),
-        F.max(order).alias("last_key"),
-        F.min_by("line_id", order).alias("first_line_id"),
-        F.min(order).alias("first_key"),
+def directory_entries(customer_lines: DataFrame) -> DataFrame:
+    """Directory entries of the accepted files among ``customer_lines`` (report rules)."""
+    return report_customers(customer_lines).select(
+        "id", "name", "last_key", "first_line_id", F.col("first_seen").alias("first_key")
     )
 
 

@@ -7,7 +7,7 @@ the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import (
@@ -19,6 +19,8 @@ from arledger.functions import (
     parse_paid_flag,
     sentinel_if_empty,
 )
+from arledger.functions import owed, received
+from arledger.functions.measures import TOTAL_TYPE
 from arledger.operators.validation import (
     LOAD_RULES,
     REPORT_RULES,
@@ -137,3 +139,86 @@ def dedupe_customers(report_customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.min(order).alias("first_seen"),
     )
+
+
+def _accepted_groups(per_file_key: DataFrame) -> DataFrame:
+    """Rows of a per-(file, key) aggregate whose file holds no malformed line.
+
+    The file's malformed count is a window sum over the already aggregated
+    rows, so the lines are parsed and scanned once (a semi-join against the
+    file verdicts would be pushed below the aggregate and parse them twice).
+    """
+    file_bad = F.sum("bad_lines").over(Window.partitionBy("file_name"))
+    return per_file_key.withColumn("__file_bad", file_bad).where(F.col("__file_bad") == 0).drop("__file_bad")
+
+
+def payment_totals(payment_lines: DataFrame, keys: list[str], rules: str = REPORT_RULES) -> DataFrame:
+    """Owed, received, line count and date range per key over accepted payment files.
+
+    One pass over the lines: each line is parsed once and aggregated by (file,
+    key), combined on every map task before the shuffle, together with the
+    count of malformed lines.  Rejected files are then dropped from that much
+    smaller aggregate, and the survivors are summed per key.  A hot key is
+    combined on each map task, so it never lands whole in one task.  ``keys`` are
+    columns of :func:`payment_facts` (``customer_id`` as text,
+    ``payment_date``).
+    """
+    checked = check_lines(payment_lines, "payments", rules)
+    parsed = checked.select(
+        "file_name",
+        F.col("reason").isNotNull().alias("bad"),
+        field(_F, 0).alias("customer_id"),
+        parse_compact_date(field(_F, 1)).alias("payment_date"),
+        parse_amount(field(_F, 3)).alias("amount"),
+        parse_paid_flag(field(_F, 4)).alias("paid"),
+    )
+    per_file_key = parsed.groupBy("file_name", *keys).agg(
+        F.count_if("bad").alias("bad_lines"),
+        F.count(F.lit(1)).alias("lines"),
+        owed(),
+        received(),
+        F.min("payment_date").alias("first_date"),
+        F.max("payment_date").alias("last_date"),
+    )
+    return (
+        _accepted_groups(per_file_key)
+        .groupBy(*keys)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("owed").cast(TOTAL_TYPE).alias("owed"),
+            F.sum("received").cast(TOTAL_TYPE).alias("received"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+
+
+def report_customers(customer_lines: DataFrame) -> DataFrame:
+    """One row per landed id text over accepted customer files, in one pass.
+
+    Columns: id; name, from the id's last line in line order; first_line_id;
+    lines; first_seen and last_key, the line-order keys of its first and last
+    line.  Lines are aggregated per (file, id) before the shuffle, rejected
+    files are dropped from that aggregate, and the survivors are merged per id.
+    """
+    checked = check_lines(customer_lines, "customers", REPORT_RULES)
+    order = line_order_key()
+    per_file_id = checked.groupBy("file_name", field(_F, 0).alias("id")).agg(
+        F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max_by(field(_F, 4), order).alias("name"),
+        F.max(order).alias("last_key"),
+        F.min_by("line_id", order).alias("first_line_id"),
+        F.min(order).alias("first_seen"),
+    )
+    return (
+        _accepted_groups(per_file_id)
+        .groupBy("id")
+        .agg(
+            F.max_by("name", "last_key").alias("name"),
+            F.min_by("first_line_id", "first_seen").alias("first_line_id"),
+            F.sum("lines").alias("lines"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_key").alias("last_key"),
+        )
+    )

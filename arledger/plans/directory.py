@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from arledger.operators.directory import DIRECTORY_SCHEMA, directory_entries, merge_directory
-from arledger.operators.landed import report_customer_lines
 from arledger.sources.table_store import TableStore
 
 DIRECTORY = "customer_directory"
@@ -20,7 +19,7 @@ def merge_customer_batch(store: TableStore, batch_lines: DataFrame, token: str |
     without it a rerun still changes nothing, because merging is idempotent.
     """
     current = store.read(DIRECTORY, DIRECTORY_SCHEMA)
-    merged = merge_directory(current, directory_entries(report_customer_lines(batch_lines)))
+    merged = merge_directory(current, directory_entries(batch_lines))
     return store.replace(DIRECTORY, merged, token=token)
 
 

@@ -7,12 +7,14 @@ are returned together, tagged by ``sheet`` and numbered by ``row_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arledger.functions.measures import TOTAL_TYPE
+from arledger.functions import field, owed, parse_amount, parse_compact_date, parse_paid_flag, received
+from arledger.functions.measures import TOTAL_TYPE, zero
 from arledger.operators import debtor, financial
-from arledger.operators.landed import dedupe_customers, payment_facts, read_payments, report_customer_lines
+from arledger.operators.landed import report_customers
+from arledger.operators.validation import LOAD_RULES, REPORT_RULES, payment_reason, split_lines
 from arledger.operators.ordering import number_rows
 
 # Sheet names and column headers of the published workbook datasets, as the
@@ -57,25 +59,6 @@ def financial_report(payments: DataFrame, customers: DataFrame) -> DataFrame:
     return by_date.unionByName(by_name)
 
 
-def financial_exports(payments: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """The financial sheets with their published headers, in report order."""
-    sheets = financial_sheets(payments, customers)
-    date_cols = FINANCIAL_SHEET_HEADERS["Resumo por Data"]
-    name_cols = FINANCIAL_SHEET_HEADERS["Clientes"]
-    return {
-        "Resumo por Data": sheets["by_date"].select(
-            F.col("payment_date").alias(date_cols[0]),
-            F.col("owed").alias(date_cols[1]),
-            F.col("received").alias(date_cols[2]),
-        ),
-        "Clientes": sheets["by_name"].select(
-            F.col("name").alias(name_cols[0]),
-            F.col("owed").alias(name_cols[1]),
-            F.col("received").alias(name_cols[2]),
-        ),
-    }
-
-
 # -- debtor report (landed files) -------------------------------------------
 def debtor_sheets(customer_lines: DataFrame, payment_lines: DataFrame) -> dict[str, DataFrame]:
     """The two debtor sheets, each numbered in report order.
@@ -83,10 +66,9 @@ def debtor_sheets(customer_lines: DataFrame, payment_lines: DataFrame) -> dict[s
     'dates' is in calendar order; 'debtors' in order of each id's first
     accepted customer line.
     """
-    customers = dedupe_customers(report_customer_lines(customer_lines))
-    facts = payment_facts(payment_lines)
-    dates = number_rows(debtor.daily_ledger(facts), ["payment_date"])
-    debtors = number_rows(debtor.customer_balances(customers, facts), ["first_seen"])
+    customers = report_customers(customer_lines)
+    dates = number_rows(debtor.daily_ledger(payment_lines), ["payment_date"])
+    debtors = number_rows(debtor.customer_balances(customers, payment_lines), ["first_seen"])
     return {"dates": dates, "debtors": debtors}
 
 
@@ -119,26 +101,40 @@ def debtor_report_from_sheets(sheets: dict[str, DataFrame]) -> DataFrame:
     return dates.unionByName(debtors)
 
 
-def debtor_exports(customer_lines: DataFrame, payment_lines: DataFrame) -> dict[str, DataFrame]:
-    """The debtor sheets with their published headers, in report order (id dropped)."""
-    sheets = debtor_sheets(customer_lines, payment_lines)
-    date_cols = DEBTOR_SHEET_HEADERS["Datas"]
-    debtor_cols = DEBTOR_SHEET_HEADERS["Devedores"]
+# -- publishing ----------------------------------------------------------------
+def _sheet(report: DataFrame, sheet: str, columns: list[tuple[str, str]]) -> DataFrame:
+    # One sheet of a stacked report, in row order, with its published headers.
+    return (
+        report.where(F.col("sheet") == sheet)
+        .orderBy("row_no")
+        .select(*[F.col(src).alias(header) for src, header in columns])
+    )
+
+
+def financial_exports(report: DataFrame) -> dict[str, DataFrame]:
+    """The financial sheets of a stacked report, with their published headers."""
+    dates, names = FINANCIAL_SHEET_HEADERS["Resumo por Data"], FINANCIAL_SHEET_HEADERS["Clientes"]
     return {
-        "Datas": sheets["dates"].select(
-            F.col("date_label").alias(date_cols[0]),
-            F.col("owed").alias(date_cols[1]),
-            F.col("received").alias(date_cols[2]),
-        ),
-        "Devedores": sheets["debtors"].select(
-            F.col("name").alias(debtor_cols[0]),
-            F.col("owed").alias(debtor_cols[1]),
-            F.col("received").alias(debtor_cols[2]),
-        ),
+        "Resumo por Data": _sheet(report, "by_date", list(zip(["payment_date", "owed", "received"], dates))),
+        "Clientes": _sheet(report, "by_name", list(zip(["name", "owed", "received"], names))),
     }
 
 
-# -- publishing ----------------------------------------------------------------
+def debtor_exports(report: DataFrame) -> dict[str, DataFrame]:
+    """The debtor sheets of a stacked report, with their published headers (id dropped)."""
+    dates, debtors = DEBTOR_SHEET_HEADERS["Datas"], DEBTOR_SHEET_HEADERS["Devedores"]
+    return {
+        "Datas": _sheet(report, "dates", list(zip(["label", "owed", "received"], dates))),
+        "Devedores": _sheet(report, "debtors", list(zip(["name", "owed", "received"], debtors))),
+    }
+
+
+def materialize(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+    """Write a report once and read it back, so publishing and returning it share one run."""
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
 def publish_sheets(sheets: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each sheet as a CSV dataset with a header line and no index column.
 
@@ -175,27 +171,42 @@ def read_back_sheets(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def compare_daily_totals(payment_lines: DataFrame) -> DataFrame:
     """Per date, daily totals under the report rules beside those of the loaded rows.
 
-    Both sides hold one row per date; they are stacked and grouped once, so no
-    join is needed.
+    One pass: every line is parsed once and judged under both rule sets,
+    aggregated per (file, date), and each file's two verdicts are window sums
+    over that small aggregate.  A date appears when some file accepted under
+    either rule set carries it.
     """
-    zero = F.lit(0).cast(TOTAL_TYPE)
-    report_side = debtor.daily_ledger(payment_facts(payment_lines)).select(
-        "payment_date",
-        F.col("owed").alias("report_owed"),
-        F.col("received").alias("report_received"),
-        zero.alias("load_owed"),
-        zero.alias("load_received"),
+    parsed = split_lines(payment_lines).select(
+        "file_name",
+        payment_reason(REPORT_RULES).isNotNull().alias("report_bad"),
+        payment_reason(LOAD_RULES).isNotNull().alias("load_bad"),
+        parse_compact_date(field("fields", 1)).alias("payment_date"),
+        parse_amount(field("fields", 3)).alias("amount"),
+        parse_paid_flag(field("fields", 4)).alias("paid"),
     )
-    load_side = financial.daily_summary(read_payments(payment_lines)).select(
-        "payment_date",
-        zero.alias("report_owed"),
-        zero.alias("report_received"),
-        F.col("owed").alias("load_owed"),
-        F.col("received").alias("load_received"),
+    per_file_date = parsed.groupBy("file_name", "payment_date").agg(
+        F.count_if("report_bad").alias("report_bad"),
+        F.count_if("load_bad").alias("load_bad"),
+        owed(),
+        received(),
     )
-    measures = ["report_owed", "report_received", "load_owed", "load_received"]
-    combined = report_side.unionByName(load_side).groupBy("payment_date").agg(
-        *[F.sum(m).cast(TOTAL_TYPE).alias(m) for m in measures]
+    in_file = Window.partitionBy("file_name")
+    judged = per_file_date.select(
+        "payment_date",
+        "owed",
+        "received",
+        (F.sum("report_bad").over(in_file) == 0).alias("report_ok"),
+        (F.sum("load_bad").over(in_file) == 0).alias("load_ok"),
+    ).where(F.col("report_ok") | F.col("load_ok"))
+
+    def total(ok: str, measure: str, name: str):
+        return F.coalesce(F.sum(F.when(F.col(ok), F.col(measure))), zero()).cast(TOTAL_TYPE).alias(name)
+
+    combined = judged.groupBy("payment_date").agg(
+        total("report_ok", "owed", "report_owed"),
+        total("report_ok", "received", "report_received"),
+        total("load_ok", "owed", "load_owed"),
+        total("load_ok", "received", "load_received"),
     )
     return combined.withColumn(
         "differs",
@@ -211,12 +222,11 @@ def reconcile_reports(customer_lines: DataFrame, payment_lines: DataFrame) -> Da
     aggregate as published, so the law daily = balances + orphans checks
     them against each other.
     """
-    customers = dedupe_customers(report_customer_lines(customer_lines))
-    facts = payment_facts(payment_lines)
+    customers = report_customers(customer_lines)
     parts = {
-        "daily": debtor.daily_ledger(facts),
-        "balances": debtor.customer_balances(customers, facts),
-        "orphan": debtor.orphan_payment_lines(facts, customers),
+        "daily": debtor.daily_ledger(payment_lines),
+        "balances": debtor.customer_balances(customers, payment_lines),
+        "orphan": debtor.orphan_payment_lines(payment_lines, customers),
     }
     stacked = None
     for part, df in parts.items():

@@ -50,10 +50,10 @@ def _new_id() -> str:
 
 @dataclass
 class StagedWrite:
-    """A segment written but not yet committed."""
+    """A segment written but not yet committed (no segment: an empty table)."""
 
     table: str
-    segment: str
+    segment: str | None
     mode: str
     schema_json: str
 
@@ -64,6 +64,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     # -- writing ----------------------------------------------------------
     def stage(self, table: str, df: DataFrame, mode: str = "replace") -> StagedWrite:
@@ -88,6 +89,7 @@ class TableStore:
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/{_LOG}"
         )
+        self._entries = None
         return True
 
     def replace(self, table: str, df: DataFrame, token: str | None = None) -> bool:
@@ -103,10 +105,9 @@ class TableStore:
         return self.commit([self.stage(table, df, "append")], token)
 
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
-        """Create ``table`` empty when no commit names it yet."""
+        """Create ``table`` empty when no commit names it yet (a schema-only commit)."""
         if not self.exists(table):
-            empty = self.spark.createDataFrame([], schema)
-            self.commit([self.stage(table, empty, "replace")])
+            self.commit([StagedWrite(table, None, "replace", schema.json())])
 
     # -- reading ----------------------------------------------------------
     def log(self) -> DataFrame:
@@ -119,40 +120,49 @@ class TableStore:
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
+    def refresh(self) -> None:
+        """Forget the cached commit log (another writer may have committed)."""
+        self._entries = None
+
+    def _log_entries(self) -> list:
+        # The commit log is small metadata (one row per committed segment); it
+        # is read once and kept until this store commits or is refreshed.
+        if self._entries is None:
+            self._entries = self.log().orderBy("seq", "segment").collect()
+        return self._entries
+
     def has_token(self, token: str) -> bool:
-        return self.log().where(F.col("token") == token).limit(1).count() > 0
+        self.refresh()
+        return any(row["token"] == token for row in self._log_entries())
 
     def _live_segments(self, table: str) -> list[tuple[str, str]]:
-        # The commit log holds one row per committed segment: small metadata.
-        rows = (
-            self.log()
-            .where(F.col("table_name") == table)
-            .select("seq", "segment", "mode", "schema_json")
-            .orderBy("seq", "segment")
-            .collect()
-        )
         live: list[tuple[str, str]] = []
-        for row in rows:
+        for row in self._log_entries():
+            if row["table_name"] != table:
+                continue
             if row["mode"] == "replace":
                 live = []
             live.append((row["segment"], row["schema_json"]))
         return live
 
+    def _schema(self, table: str) -> T.StructType | None:
+        live = self._live_segments(table)
+        return T.StructType.fromJson(json.loads(live[-1][1])) if live else None
+
     def exists(self, table: str) -> bool:
-        return bool(self._live_segments(table)) or (
-            self.log().where(F.col("table_name") == table).limit(1).count() > 0
-        )
+        return any(row["table_name"] == table for row in self._log_entries())
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The committed contents of ``table``."""
         live = self._live_segments(table)
-        if not live:
-            if schema is None:
-                raise ValueError(f"table {table!r} does not exist under {self.root}")
-            return self.spark.createDataFrame([], schema)
         if schema is None:
-            schema = T.StructType.fromJson(json.loads(live[-1][1]))
-        return self.spark.read.schema(schema).parquet(*[seg for seg, _ in live])
+            schema = self._schema(table)
+        if schema is None:
+            raise ValueError(f"table {table!r} does not exist under {self.root}")
+        paths = [segment for segment, _ in live if segment is not None]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def tokens(self) -> DataFrame:
         """Tokens committed so far (one row each)."""

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from arledger.functions.measures import TOTAL_TYPE
 from arledger.operators import debtor
 from arledger.operators.directory import DIRECTORY_SCHEMA, directory_entries, merge_directory
-from arledger.operators.landed import payment_facts, report_customer_lines
 from arledger.plans.load import stored_customers, stored_payments
 from arledger.sources.table_store import StagedWrite, TableStore
 
@@ -60,7 +59,7 @@ def load_tables(store: TableStore, customers: DataFrame, payments: DataFrame) ->
 
 def daily_totals(store: TableStore, customers: DataFrame, payments: DataFrame) -> list[StagedWrite]:
     """Add the accepted payments (report rules) to the per-date totals."""
-    new = debtor.daily_ledger(payment_facts(payments))
+    new = debtor.daily_ledger(payments)
     current = store.read(DAILY_TOTALS, DAILY_TOTALS_SCHEMA)
     return [store.stage(DAILY_TOTALS, _add_totals(current, new, "payment_date"), "replace")]
 
@@ -72,9 +71,9 @@ def customer_totals(store: TableStore, customers: DataFrame, payments: DataFrame
     yet, so a payment arriving before its customer is attributed once the
     customer appears.
     """
-    entries = directory_entries(report_customer_lines(customers))
+    entries = directory_entries(customers)
     directory = merge_directory(store.read(DIRECTORY, DIRECTORY_SCHEMA), entries)
-    new_totals = debtor.totals_per_customer_id(payment_facts(payments))
+    new_totals = debtor.totals_per_customer_id(payments)
     totals = _add_totals(store.read(ID_TOTALS, ID_TOTALS_SCHEMA), new_totals, "customer_id")
     return [
         store.stage(DIRECTORY, directory, "replace"),

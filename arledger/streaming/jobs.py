@@ -135,16 +135,4 @@ def debtor_report_sheets(store: TableStore) -> DataFrame:
 
 def publish_debtor_report(store: TableStore, token: str) -> None:
     """Republish both debtor sheets (CSV with headers, report order) after a commit."""
-    sheets = {
-        "Datas": number_rows(consumers.read_daily_ledger(store), ["payment_date"]).select(
-            F.col("date_label").alias("Data"),
-            F.col("owed").alias("Valor Dívida"),
-            F.col("received").alias("Valor Pago"),
-        ),
-        "Devedores": number_rows(consumers.read_customer_balances(store), ["first_seen"]).select(
-            F.col("name").alias("Cliente"),
-            F.col("owed").alias("Valor Dívida"),
-            F.col("received").alias("Valor Pago"),
-        ),
-    }
-    reports.publish_sheets(sheets, f"{store.root}/published/{token}")
+    reports.publish_sheets(reports.debtor_exports(debtor_report_sheets(store)), f"{store.root}/published/{token}")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from arledger.operators import debtor, financial
-from arledger.operators.landed import dedupe_customers, payment_facts, read_customers, report_customer_lines
+from arledger.operators.landed import payment_facts, read_customers, report_customers
 from arledger.plans import load, reports
 from arledger.sources.table_store import TableStore
 from tests.helpers import line_frame
@@ -121,9 +121,8 @@ def test_load_then_financial_report_merges_names_and_counts_duplicates(spark, le
 def test_text_ids_differ_in_debtor_report_but_match_after_load(spark):
     c_lines = line_frame(spark, {"c.txt": ["7;;;;Sete;"]})
     p_lines = line_frame(spark, {"p.txt": ["07;01022015;1;2.00;f;"]}, start_id=50)
-    customers = dedupe_customers(report_customer_lines(c_lines))
-    facts = payment_facts(p_lines)
-    assert rows(debtor.orphan_payment_lines(facts, customers), "customer_id", "lines") == [("07", 1)]
+    customers = report_customers(c_lines)
+    assert rows(debtor.orphan_payment_lines(p_lines, customers), "customer_id", "lines") == [("07", 1)]
     loaded = load.stored_payments(p_lines)
     stored_customers = load.stored_customers(c_lines)
     assert rows(financial.summary_by_name(loaded, stored_customers), "name", "owed") == [("Sete", D("2.00"))]

@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from arledger.operators import debtor
-from arledger.operators.landed import payment_facts
 from arledger.schemas import LINE_SCHEMA
 from arledger.sources.table_store import TableStore
 from arledger.streaming import consumers
@@ -65,7 +64,7 @@ def test_stream_restart_gives_the_batch_result(spark, tmp_path):
         )
         query.awaitTermination()
     gate.flush()
-    expected = debtor.daily_ledger(payment_facts(lines))
+    expected = debtor.daily_ledger(lines)
     got = consumers.read_daily_ledger(store)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
