@@ -35,13 +35,13 @@ from arledger.operators.ordering import number_rows
 from arledger.plans import load, reports
 from arledger.schemas import LINE_SCHEMA
 from arledger.session import checkpoint_root
-from arledger.sources.lines import read_line_table, scan_missing_as_empty as read_or_empty
+from arledger.sources.lines import read_line_table, scan_missing_as_empty as read_or_empty, spread_small_scan
 from arledger.sources.table_store import TableStore
 
 
 # -- inputs ------------------------------------------------------------------
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 ``row_number()`` over a window without ``partitionBy`` moves every row into a
 single task.  Here the rows are range-partitioned and sorted by the order
-keys across the cluster, each partition counts its rows, and the partition
-offsets (one small row per partition, a proven size bound) are broadcast back,
-so numbering costs one sort and never funnels the data through one task.
+keys across the cluster and checkpointed once, each partition counts its
+rows, and the partition offsets (one small row per partition, a proven size
+bound) are broadcast back, so numbering costs one sort and never funnels the
+data through one task.  The checkpoint (written to the shared checkpoint
+folder) freezes the partition each row landed in, so the counts and the
+numbered rows come from the same run, the input is computed only once, and a
+lost executor cannot change the layout between the two reads.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ def number_rows(
         df.orderBy(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # One row per partition: the position of its first row and its row count.
     sizes = ranked.groupBy(_PART).agg(

@@ -111,8 +111,6 @@ def load_ledger(
     commit publishes both tables, so a stop at any point leaves the previous
     contents in place and a rerun finishes the load.
     """
-    store.create_if_absent(CUSTOMERS, CUSTOMERS_SCHEMA)
-    store.create_if_absent(PAYMENTS, PAYMENTS_SCHEMA)
     staged_verdicts = store.stage("load_verdicts", validate(customer_lines, payment_lines))
     verdicts = store.spark.read.parquet(staged_verdicts.segment)
     customers = stored_customers(customer_lines, verdicts).select(*_CUSTOMER_COLS)
@@ -130,14 +128,12 @@ def load_ledger(
 
 def refresh_payments(store: TableStore, payment_lines: DataFrame) -> DataFrame:
     """Replace the payments table with the accepted payment files; return the table."""
-    store.create_if_absent(PAYMENTS, PAYMENTS_SCHEMA)
     store.replace(PAYMENTS, stored_payments(payment_lines).select(*_PAYMENT_COLS))
     return store.read(PAYMENTS, PAYMENTS_SCHEMA)
 
 
 def refresh_customers(store: TableStore, customer_lines: DataFrame) -> DataFrame:
     """Replace the customers table with the accepted customer files; return the table."""
-    store.create_if_absent(CUSTOMERS, CUSTOMERS_SCHEMA)
     store.replace(CUSTOMERS, stored_customers(customer_lines).select(*_CUSTOMER_COLS))
     return store.read(CUSTOMERS, CUSTOMERS_SCHEMA)
 

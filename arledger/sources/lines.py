@@ -17,9 +17,25 @@ from arledger.schemas import LINE_SCHEMA
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 
 
+def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file is split at row-group boundaries, so a small table written
+    as one row group is read by one task while the other cores idle, and every
+    parse after it runs single-threaded.  Such a scan is hash-partitioned on
+    ``keys`` (round-robin when none are given) into one partition per core.  A
+    large table already arrives in many splits and is left untouched, so it
+    pays no extra shuffle.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A landed line table stored as Parquet."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """A landed line table stored as Parquet, spread over the cores when small."""
+    return spread_small_scan(spark.read.parquet(path).select(*LINE_COLUMNS), "line_id")
 
 
 def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
