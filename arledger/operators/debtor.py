@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions import display_date
-from arledger.operators.landed import payment_totals
+from arledger.operators.landed import payment_totals, payment_totals_sets
 from arledger.functions.measures import TOTAL_TYPE, zero
 from arledger.operators.validation import line_order_key
 
@@ -47,23 +47,47 @@ def attach_totals(directory: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_balances(customers: DataFrame, payment_lines: DataFrame) -> DataFrame:
+def customer_balances(
+    customers: DataFrame, payment_lines: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Owed and received per landed customer id, every customer listed.
 
     ``customers`` is :func:`report_customers`; the result keeps its
-    ``first_seen`` column for report ordering.
+    ``first_seen`` column for report ordering.  ``totals`` are per-id totals
+    already computed (see :func:`ledger_and_customer_totals`); without them
+    the payment lines are aggregated here.
     """
-    balances = attach_totals(customer_directory(customers), totals_per_customer_id(payment_lines))
+    if totals is None:
+        totals = totals_per_customer_id(payment_lines)
+    balances = attach_totals(customer_directory(customers), totals)
     return balances.join(customers.select("id", "first_seen"), "id")
 
 
-def daily_ledger(payment_lines: DataFrame) -> DataFrame:
-    """Owed and received per payment date of accepted payment files, with a dd/MM/yyyy label."""
-    return payment_totals(payment_lines, ["payment_date"]).select(
+def _with_date_label(per_date: DataFrame) -> DataFrame:
+    return per_date.select(
         "payment_date", display_date("payment_date").alias("date_label"), "owed", "received"
     )
 
 
+def daily_ledger(payment_lines: DataFrame) -> DataFrame:
+    """Owed and received per payment date of accepted payment files, with a dd/MM/yyyy label."""
+    return _with_date_label(payment_totals(payment_lines, ["payment_date"]))
+
+
+def ledger_and_customer_totals(payment_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily ledger and the per-id totals from one read of the payment lines.
+
+    Both aggregates come from one grouping-set pass and are checkpointed to
+    the shared checkpoint folder (one row per date plus one per id, far fewer
+    than the lines), so the two sheets of the debtor report read them without
+    scanning the payment lines twice.
+    """
+    both = payment_totals_sets(payment_lines, [["payment_date"], ["customer_id"]]).checkpoint(eager=True)
+    ledger = _with_date_label(both.where(F.col("key_set") == 0))
+    per_id = both.where(F.col("key_set") == 1).select("customer_id", "owed", "received")
+    return ledger, per_id
+
+
 def distinct_dates(payment_lines: DataFrame) -> DataFrame:
     """Dates carrying at least one accepted payment line."""
     return payment_totals(payment_lines, ["payment_date"]).select("payment_date")

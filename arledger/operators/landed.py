@@ -152,19 +152,10 @@ def _accepted_groups(per_file_key: DataFrame) -> DataFrame:
     return per_file_key.withColumn("__file_bad", file_bad).where(F.col("__file_bad") == 0).drop("__file_bad")
 
 
-def payment_totals(payment_lines: DataFrame, keys: list[str], rules: str = REPORT_RULES) -> DataFrame:
-    """Owed, received, line count and date range per key over accepted payment files.
-
-    One pass over the lines: each line is parsed once and aggregated by (file,
-    key), combined on every map task before the shuffle, together with the
-    count of malformed lines.  Rejected files are then dropped from that much
-    smaller aggregate, and the survivors are summed per key.  A hot key is
-    combined on each map task, so it never lands whole in one task.  ``keys`` are
-    columns of :func:`payment_facts` (``customer_id`` as text,
-    ``payment_date``).
-    """
+def _parsed_payments(payment_lines: DataFrame, rules: str) -> DataFrame:
+    # Each line parsed once: its file, whether it is malformed, and the report fields.
     checked = check_lines(payment_lines, "payments", rules)
-    parsed = checked.select(
+    return checked.select(
         "file_name",
         F.col("reason").isNotNull().alias("bad"),
         field(_F, 0).alias("customer_id"),
@@ -172,25 +163,72 @@ def payment_totals(payment_lines: DataFrame, keys: list[str], rules: str = REPOR
         parse_amount(field(_F, 3)).alias("amount"),
         parse_paid_flag(field(_F, 4)).alias("paid"),
     )
-    per_file_key = parsed.groupBy("file_name", *keys).agg(
+
+
+def _per_file_measures() -> list:
+    return [
         F.count_if("bad").alias("bad_lines"),
         F.count(F.lit(1)).alias("lines"),
         owed(),
         received(),
         F.min("payment_date").alias("first_date"),
         F.max("payment_date").alias("last_date"),
+    ]
+
+
+def _merged_measures() -> list:
+    return [
+        F.sum("lines").alias("lines"),
+        F.sum("owed").cast(TOTAL_TYPE).alias("owed"),
+        F.sum("received").cast(TOTAL_TYPE).alias("received"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    ]
+
+
+def payment_totals(payment_lines: DataFrame, keys: list[str], rules: str = REPORT_RULES) -> DataFrame:
+    """Owed, received, line count and date range per key over accepted payment files.
+
+    One pass over the lines: each line is parsed once and aggregated by (file,
+    key), combined on every map task before the shuffle, together with the
+    count of malformed lines.  Rejected files are then dropped from that much
+    smaller aggregate, and the survivors are summed per key.  A hot key is
+    combined on each map task, so it never lands whole in one task.  ``keys`` are
+    columns of :func:`payment_facts` (``customer_id`` as text,
+    ``payment_date``).
+    """
+    per_file_key = _parsed_payments(payment_lines, rules).groupBy("file_name", *keys).agg(*_per_file_measures())
+    return _accepted_groups(per_file_key).groupBy(*keys).agg(*_merged_measures())
+
+
+def payment_totals_sets(
+    payment_lines: DataFrame, key_sets: list[list[str]], rules: str = REPORT_RULES
+) -> DataFrame:
+    """:func:`payment_totals` for several key lists from one read of the lines.
+
+    The lines are parsed once and aggregated under grouping sets of (file,
+    keys) for every list, so a report needing totals per date and per
+    customer scans the payment lines once instead of once per list.  The
+    result holds every key column of every list plus ``key_set``, the index
+    of the list a row belongs to (its other key columns are null).
+    """
+    keys = list(dict.fromkeys(k for ks in key_sets for k in ks))
+    # grouping_id() over (file_name, *keys) sets bit (n-1-i) for key i that a
+    # row's grouping set leaves out; file_name, always grouped, adds nothing.
+    level = F.grouping_id()
+    set_of_level = None
+    for index, ks in enumerate(key_sets):
+        mask = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
+        set_of_level = (F.when(level == mask, F.lit(index)) if set_of_level is None
+                        else set_of_level.when(level == mask, F.lit(index)))
+    per_file_key = (
+        _parsed_payments(payment_lines, rules)
+        .groupingSets([["file_name", *ks] for ks in key_sets], "file_name", *keys)
+        .agg(*_per_file_measures(), set_of_level.alias("key_set"))
     )
-    return (
-        _accepted_groups(per_file_key)
-        .groupBy(*keys)
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("owed").cast(TOTAL_TYPE).alias("owed"),
-            F.sum("received").cast(TOTAL_TYPE).alias("received"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-    )
+    file_bad = F.sum("bad_lines").over(Window.partitionBy("key_set", "file_name"))
+    accepted = per_file_key.withColumn("__file_bad", file_bad).where(F.col("__file_bad") == 0)
+    return accepted.groupBy("key_set", *keys).agg(*_merged_measures())
 
 
 def report_customers(customer_lines: DataFrame) -> DataFrame:

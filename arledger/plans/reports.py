@@ -67,8 +67,9 @@ def debtor_sheets(customer_lines: DataFrame, payment_lines: DataFrame) -> dict[s
     accepted customer line.
     """
     customers = report_customers(customer_lines)
-    dates = number_rows(debtor.daily_ledger(payment_lines), ["payment_date"])
-    debtors = number_rows(debtor.customer_balances(customers, payment_lines), ["first_seen"])
+    ledger, per_id = debtor.ledger_and_customer_totals(payment_lines)
+    dates = number_rows(ledger, ["payment_date"])
+    debtors = number_rows(debtor.customer_balances(customers, payment_lines, per_id), ["first_seen"])
     return {"dates": dates, "debtors": debtors}
 
 

@@ -152,3 +152,37 @@ def test_null_flag_is_left_out_of_daily_summary_but_lists_name_with_zeros(spark)
     assert rows(financial.summary_by_name(payments, customers), "name", "owed", "received") == [
         ("Eva", D("0.00"), D("0.00"))
     ]
+
+
+def test_one_pass_totals_match_the_per_key_totals(spark):
+    from arledger.operators.landed import payment_totals, payment_totals_sets
+
+    # A rejected file (bad amount), a repeated line, an id with leading zero and a one-digit day.
+    lines = line_frame(
+        spark,
+        {
+            "a.txt": ["1;01012015;0;10.5;t", "1;01012015;0;10.5;t", "017;1022015;0;3;f", "2;02012015;0;7;f"],
+            "b.txt": ["1;01012015;0;100;t", "2;03012015;0;x;f"],
+            "c.txt": ["17;01012015;0;4;f", "   2;03012015;0;1;t  "],
+        },
+    )
+    sets = [["payment_date"], ["customer_id"]]
+    both = payment_totals_sets(lines, sets)
+    cols = ["lines", "owed", "received", "first_date", "last_date"]
+    for index, keys in enumerate(sets):
+        one_pass = sorted(rows(both.where(f"key_set = {index}"), *keys, *cols))
+        alone = sorted(rows(payment_totals(lines, keys), *keys, *cols))
+        assert one_pass == alone
+    ledger, per_id = debtor.ledger_and_customer_totals(lines)
+    assert sorted(rows(per_id, "customer_id", "owed", "received")) == [
+        ("017", D("3.00"), D("0.00")),
+        ("1", D("0.00"), D("21.00")),
+        ("17", D("4.00"), D("0.00")),
+        ("2", D("7.00"), D("1.00")),
+    ]
+    assert sorted(rows(ledger, "date_label", "owed", "received")) == [
+        ("01/01/2015", D("4.00"), D("21.00")),
+        ("01/02/2015", D("3.00"), D("0.00")),
+        ("02/01/2015", D("7.00"), D("0.00")),
+        ("03/01/2015", D("0.00"), D("1.00")),
+    ]
