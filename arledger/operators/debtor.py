@@ -31,12 +31,13 @@ def totals_per_customer_id(payment_lines: DataFrame) -> DataFrame:
     return payment_totals(payment_lines, ["customer_id"]).select("customer_id", "owed", "received")
 
 
-def attach_totals(directory: DataFrame, totals: DataFrame) -> DataFrame:
+def attach_totals(directory: DataFrame, totals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep every directory row, taking its id's totals or zeros.
 
-    Both sides hold one row per id, so this join has no hot key.
+    Both sides hold one row per id, so this join has no hot key.  ``keep``
+    names further directory columns to carry through.
     """
-    joined = directory.select("id", "name").join(
+    joined = directory.select("id", "name", *keep).join(
         totals, directory["id"] == totals["customer_id"], "left"
     )
     return joined.select(
@@ -44,6 +45,7 @@ def attach_totals(directory: DataFrame, totals: DataFrame) -> DataFrame:
         "name",
         F.coalesce(totals["owed"], zero()).alias("owed"),
         F.coalesce(totals["received"], zero()).alias("received"),
+        *keep,
     )
 
 
@@ -59,8 +61,8 @@ def customer_balances(
     """
     if totals is None:
         totals = totals_per_customer_id(payment_lines)
-    balances = attach_totals(customer_directory(customers), totals)
-    return balances.join(customers.select("id", "first_seen"), "id")
+    # One join carries first_seen along, so the customers are read once.
+    return attach_totals(customers, totals, keep=("first_seen",))
 
 
 def _with_date_label(per_date: DataFrame) -> DataFrame:
