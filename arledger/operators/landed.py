@@ -141,15 +141,39 @@ def dedupe_customers(report_customers: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_groups(per_file_key: DataFrame) -> DataFrame:
+def _accepted_groups(
+    per_file_key: DataFrame, scope: tuple[str, ...] = ("file_name",), few_rows_per_file: bool = False
+) -> DataFrame:
     """Rows of a per-(file, key) aggregate whose file holds no malformed line.
 
-    The file's malformed count is a window sum over the already aggregated
-    rows, so the lines are parsed and scanned once (a semi-join against the
-    file verdicts would be pushed below the aggregate and parse them twice).
+    ``scope`` names the columns that identify one file's rows (the file, plus
+    a grouping-set tag when there is one).
+
+    When each file has few rows in the aggregate (``few_rows_per_file``, as
+    with one row per calendar day), the file's malformed count is a window sum
+    over them.  The lines are then parsed and scanned only once.
+
+    Otherwise a file holding a third of all lines could also hold a third of
+    the aggregate (one row per customer id, say), and a window over the file
+    would put all of those rows in one task.  So the aggregate is checkpointed
+    to the shared checkpoint folder.  The per-file malformed counts come from a
+    partial ``groupBy`` over the checkpoint (one row per file).  Survivors are
+    kept with a left-semi join on the file: a broadcast when the verdicts are
+    small, otherwise a shuffle join whose hot file adaptive execution splits
+    across tasks.  The checkpoint also stops the semi-join from re-parsing the
+    lines.
     """
-    file_bad = F.sum("bad_lines").over(Window.partitionBy("file_name"))
-    return per_file_key.withColumn("__file_bad", file_bad).where(F.col("__file_bad") == 0).drop("__file_bad")
+    if few_rows_per_file:
+        file_bad = F.sum("bad_lines").over(Window.partitionBy(*scope))
+        return per_file_key.withColumn("__file_bad", file_bad).where(F.col("__file_bad") == 0).drop("__file_bad")
+    staged = per_file_key.checkpoint(eager=True)
+    good_files = (
+        staged.groupBy(*scope)
+        .agg(F.sum("bad_lines").alias("__file_bad"))
+        .where(F.col("__file_bad") == 0)
+        .select(*scope)
+    )
+    return staged.join(good_files, list(scope), "left_semi")
 
 
 def _parsed_payments(payment_lines: DataFrame, rules: str) -> DataFrame:
@@ -192,13 +216,15 @@ def payment_totals(payment_lines: DataFrame, keys: list[str], rules: str = REPOR
     One pass over the lines: each line is parsed once and aggregated by (file,
     key), combined on every map task before the shuffle, together with the
     count of malformed lines.  Rejected files are then dropped from that much
-    smaller aggregate, and the survivors are summed per key.  A hot key is
-    combined on each map task, so it never lands whole in one task.  ``keys`` are
+    smaller aggregate (see :func:`_accepted_groups`), and the survivors are
+    summed per key.  A hot key is combined on each map task, so it never lands
+    whole in one task.  ``keys`` are
     columns of :func:`payment_facts` (``customer_id`` as text,
     ``payment_date``).
     """
     per_file_key = _parsed_payments(payment_lines, rules).groupBy("file_name", *keys).agg(*_per_file_measures())
-    return _accepted_groups(per_file_key).groupBy(*keys).agg(*_merged_measures())
+    by_day = list(keys) == ["payment_date"]
+    return _accepted_groups(per_file_key, few_rows_per_file=by_day).groupBy(*keys).agg(*_merged_measures())
 
 
 def payment_totals_sets(
@@ -226,8 +252,8 @@ def payment_totals_sets(
         .groupingSets([["file_name", *ks] for ks in key_sets], "file_name", *keys)
         .agg(*_per_file_measures(), set_of_level.alias("key_set"))
     )
-    file_bad = F.sum("bad_lines").over(Window.partitionBy("key_set", "file_name"))
-    accepted = per_file_key.withColumn("__file_bad", file_bad).where(F.col("__file_bad") == 0)
+    by_day = all(list(ks) == ["payment_date"] for ks in key_sets)
+    accepted = _accepted_groups(per_file_key, ("key_set", "file_name"), few_rows_per_file=by_day)
     return accepted.groupBy("key_set", *keys).agg(*_merged_measures())
 
 
