@@ -7,7 +7,10 @@ from pyspark.sql import SparkSession
 # Settings every ledger job relies on.  Adaptive execution re-plans joins at
 # run time (small sides become broadcasts only once their real size is known),
 # coalesces small shuffle partitions and splits skewed join partitions.
+# Checkpoints that report numbering and per-file acceptance write are removed
+# by Spark once nothing references them any more.
 LEDGER_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
