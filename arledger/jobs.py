@@ -320,9 +320,9 @@ def compare_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def debtor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both debtor sheets as CSV datasets, then return them as one DataFrame."""
     out = run_folder(spark, "debtor-report")
-    report = reports.debtor_report(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
-    report = reports.materialize(spark, report, f"{out}/report")
-    reports.publish_sheets(reports.debtor_exports(report), f"{out}/sheets")
+    sheets = reports.debtor_sheets(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
+    report = reports.materialize(spark, reports.debtor_report_from_sheets(sheets), f"{out}/report")
+    reports.publish_sheets(reports.debtor_exports_of_sheets(sheets), f"{out}/sheets")
     return report
 
 
@@ -386,19 +386,19 @@ def shared_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both financial sheets as CSV datasets, then return them as one DataFrame."""
     out = run_folder(spark, "financial-report")
-    report = reports.financial_report(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
-    report = reports.materialize(spark, report, f"{out}/report")
-    reports.publish_sheets(reports.financial_exports(report), f"{out}/sheets")
+    sheets = reports.financial_sheets(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+    report = reports.materialize(spark, reports.financial_report_from_sheets(sheets), f"{out}/report")
+    reports.publish_sheets(reports.financial_exports_of_sheets(sheets), f"{out}/sheets")
     return report
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four report sheets and read back their headers and row counts."""
     out = run_folder(spark, "export-report")
-    financial_sheets = reports.financial_report(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
-    debtor_sheets = reports.debtor_report(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
-    sheets = reports.financial_exports(financial_sheets)
-    sheets.update(reports.debtor_exports(debtor_sheets))
+    financial_sheets = reports.financial_sheets(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+    debtor_sheets = reports.debtor_sheets(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
+    sheets = reports.financial_exports_of_sheets(financial_sheets)
+    sheets.update(reports.debtor_exports_of_sheets(debtor_sheets))
     paths = reports.publish_sheets(sheets, f"{out}/sheets")
     return reports.read_back_sheets(spark, paths)
 
@@ -444,6 +444,7 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "load-and-report")
     load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
     payments, customers = store.read(load.PAYMENTS), store.read(load.CUSTOMERS)
-    report = reports.materialize(spark, reports.financial_report(payments, customers), f"{store.root}/report")
-    reports.publish_sheets(reports.financial_exports(report), f"{store.root}/sheets")
+    sheets = reports.financial_sheets(payments, customers)
+    report = reports.materialize(spark, reports.financial_report_from_sheets(sheets), f"{store.root}/report")
+    reports.publish_sheets(reports.financial_exports_of_sheets(sheets), f"{store.root}/sheets")
     return report

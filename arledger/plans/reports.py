@@ -39,7 +39,11 @@ def financial_sheets(payments: DataFrame, customers: DataFrame) -> dict[str, Dat
 
 def financial_report(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Both financial sheets in one DataFrame: sheet, row_no, payment_date, name, owed, received."""
-    sheets = financial_sheets(payments, customers)
+    return financial_report_from_sheets(financial_sheets(payments, customers))
+
+
+def financial_report_from_sheets(sheets: dict[str, DataFrame]) -> DataFrame:
+    """Tag and stack the 'by_date' and 'by_name' sheets."""
     by_date = sheets["by_date"].select(
         F.lit("by_date").alias("sheet"),
         "row_no",
@@ -103,6 +107,18 @@ def debtor_report_from_sheets(sheets: dict[str, DataFrame]) -> DataFrame:
 
 
 # -- publishing ----------------------------------------------------------------
+_FINANCIAL_SOURCES = {
+    "Resumo por Data": ("by_date", ["payment_date", "owed", "received"]),
+    "Clientes": ("by_name", ["name", "owed", "received"]),
+}
+_DEBTOR_SOURCES = {
+    "Datas": ("dates", ["label", "owed", "received"]),
+    "Devedores": ("debtors", ["name", "owed", "received"]),
+}
+# Column of a numbered debtor sheet that the stacked report calls 'label'.
+_NUMBERED_NAMES = {"label": "date_label"}
+
+
 def _sheet(report: DataFrame, sheet: str, columns: list[tuple[str, str]]) -> DataFrame:
     # One sheet of a stacked report, in row order, with its published headers.
     return (
@@ -112,22 +128,44 @@ def _sheet(report: DataFrame, sheet: str, columns: list[tuple[str, str]]) -> Dat
     )
 
 
-def financial_exports(report: DataFrame) -> dict[str, DataFrame]:
-    """The financial sheets of a stacked report, with their published headers."""
-    dates, names = FINANCIAL_SHEET_HEADERS["Resumo por Data"], FINANCIAL_SHEET_HEADERS["Clientes"]
+def _exports(report: DataFrame, sources: dict, headers: dict) -> dict[str, DataFrame]:
     return {
-        "Resumo por Data": _sheet(report, "by_date", list(zip(["payment_date", "owed", "received"], dates))),
-        "Clientes": _sheet(report, "by_name", list(zip(["name", "owed", "received"], names))),
+        name: _sheet(report, sheet, list(zip(cols, headers[name])))
+        for name, (sheet, cols) in sources.items()
     }
 
 
+def _exports_of_numbered(sheets: dict[str, DataFrame], sources: dict, headers: dict) -> dict[str, DataFrame]:
+    # Sheets straight from number_rows are range-partitioned and sorted by
+    # row_no already, so partition i holds the i-th block of rows and the part
+    # files come out in report order without a second global sort.
+    out = {}
+    for name, (sheet, cols) in sources.items():
+        numbered = sheets[sheet].sortWithinPartitions("row_no")
+        out[name] = numbered.select(
+            *[F.col(_NUMBERED_NAMES.get(c, c)).alias(h) for c, h in zip(cols, headers[name])]
+        )
+    return out
+
+
+def financial_exports(report: DataFrame) -> dict[str, DataFrame]:
+    """The financial sheets of a stacked report, with their published headers."""
+    return _exports(report, _FINANCIAL_SOURCES, FINANCIAL_SHEET_HEADERS)
+
+
 def debtor_exports(report: DataFrame) -> dict[str, DataFrame]:
     """The debtor sheets of a stacked report, with their published headers (id dropped)."""
-    dates, debtors = DEBTOR_SHEET_HEADERS["Datas"], DEBTOR_SHEET_HEADERS["Devedores"]
-    return {
-        "Datas": _sheet(report, "dates", list(zip(["label", "owed", "received"], dates))),
-        "Devedores": _sheet(report, "debtors", list(zip(["name", "owed", "received"], debtors))),
-    }
+    return _exports(report, _DEBTOR_SOURCES, DEBTOR_SHEET_HEADERS)
+
+
+def financial_exports_of_sheets(sheets: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The financial sheets from :func:`financial_sheets`, published without re-sorting."""
+    return _exports_of_numbered(sheets, _FINANCIAL_SOURCES, FINANCIAL_SHEET_HEADERS)
+
+
+def debtor_exports_of_sheets(sheets: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The debtor sheets from :func:`debtor_sheets`, published without re-sorting."""
+    return _exports_of_numbered(sheets, _DEBTOR_SOURCES, DEBTOR_SHEET_HEADERS)
 
 
 def materialize(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:

@@ -124,15 +124,19 @@ def _names_from_totals(per_id: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def debtor_report_sheets(store: TableStore) -> DataFrame:
-    """Both debtor sheets from the gate's running tables, numbered in report order."""
-    sheets = {
+def _numbered_debtor_sheets(store: TableStore) -> dict[str, DataFrame]:
+    return {
         "dates": number_rows(consumers.read_daily_ledger(store), ["payment_date"]),
         "debtors": number_rows(consumers.read_customer_balances(store), ["first_seen"]),
     }
-    return reports.debtor_report_from_sheets(sheets)
+
+
+def debtor_report_sheets(store: TableStore) -> DataFrame:
+    """Both debtor sheets from the gate's running tables, numbered in report order."""
+    return reports.debtor_report_from_sheets(_numbered_debtor_sheets(store))
 
 
 def publish_debtor_report(store: TableStore, token: str) -> None:
     """Republish both debtor sheets (CSV with headers, report order) after a commit."""
-    reports.publish_sheets(reports.debtor_exports(debtor_report_sheets(store)), f"{store.root}/published/{token}")
+    sheets = reports.debtor_exports_of_sheets(_numbered_debtor_sheets(store))
+    reports.publish_sheets(sheets, f"{store.root}/published/{token}")

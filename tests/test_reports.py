@@ -186,3 +186,34 @@ def test_one_pass_totals_match_the_per_key_totals(spark):
         ("02/01/2015", D("7.00"), D("0.00")),
         ("03/01/2015", D("0.00"), D("1.00")),
     ]
+
+
+def test_published_sheets_keep_report_order_without_a_second_sort(spark, tmp_path):
+    import glob
+
+    start = datetime.date(2015, 1, 1)
+    # 400 dates, listed newest first and spread over several partitions.
+    payments = spark.createDataFrame(
+        [(1, start + datetime.timedelta(days=i), i % 3 == 0, D(f"{i}.50")) for i in reversed(range(400))],
+        "customer_id bigint, payment_date date, paid boolean, amount decimal(18,2)",
+    ).repartition(5)
+    customers = spark.createDataFrame([(1, "Ana")], "id bigint, name string")
+    # Keep the sort's partitions apart so the sheet spans several part files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sheets = reports.financial_sheets(payments, customers)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    exports = reports.financial_exports_of_sheets(sheets)
+    # The sorted rows come from the numbering's checkpoint: publishing adds no global sort.
+    assert "rangepartitioning" not in exports["Resumo por Data"]._jdf.queryExecution().executedPlan().toString()
+    paths = reports.publish_sheets(exports, str(tmp_path / "sheets"))
+    lines = []
+    for part in sorted(glob.glob(f"{paths['Resumo por Data']}/part-*.csv")):
+        with open(part, encoding="utf-8") as handle:
+            body = handle.read().splitlines()
+        lines.extend(body[1:])
+        assert body[0] == "data_pagamento,Valor Dívida,Valor Recebido"
+    expected = [(start + datetime.timedelta(days=i)).isoformat() for i in range(400)]
+    assert [line.split(",")[0] for line in lines] == expected
+    assert len(glob.glob(f"{paths['Resumo por Data']}/part-*.csv")) > 1
