@@ -7,11 +7,10 @@ readers give the line table schema, which every later step works on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from arledger.operators.ordering import number_rows
 from arledger.schemas import LINE_SCHEMA
 
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
@@ -44,9 +43,16 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
     Each physical line becomes a row (blank lines included); no header, no
     quoting.  ``file_name`` is the file path, ``line_no`` the 1-based line
     number inside the file, ``loaded_at`` the file's modification time and
-    ``line_id`` the line's position over all files.  Line numbers come from a
-    distributed numbering by (file, byte offset of the split, position in the
-    split), so large files split across tasks keep their line order.
+    ``line_id`` a unique id that grows with the line's position in its file.
+
+    Line numbers need no sort of the lines.  A large file is read as several
+    splits, each wholly inside one task, whose lines carry consecutive
+    ``monotonically_increasing_id`` values.  One small row per split (its
+    first id and line count) gives, through a running sum over the file's
+    earlier splits, the number of lines before the split.  That table is
+    joined back on (file, split) and adds the offset.  Its size is bounded by
+    the number of splits, and adaptive execution broadcasts it when small.
+    The text is scanned twice (counts, then lines) and never shuffled whole.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -61,17 +67,22 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__seq"),
     )
-    numbered = number_rows(positioned, ["file_name", "__block", "__seq"], "__n")
-    firsts = numbered.groupBy("file_name").agg(F.min("__n").alias("__first"))
-    return (
-        numbered.join(firsts, "file_name")
-        .select(
-            F.col("__n").cast("bigint").alias("line_id"),
-            "file_name",
-            (F.col("__n") - F.col("__first") + 1).cast("int").alias("line_no"),
-            "line",
-            "loaded_at",
-        )
+    splits = positioned.groupBy("file_name", "__block").agg(
+        F.min("__seq").alias("__first_seq"), F.count(F.lit(1)).alias("__rows")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name",
+        "__block",
+        "__first_seq",
+        F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"),
+    )
+    return positioned.join(offsets, ["file_name", "__block"]).select(
+        F.col("__seq").cast("bigint").alias("line_id"),
+        "file_name",
+        (F.col("__before") + F.col("__seq") - F.col("__first_seq") + 1).cast("int").alias("line_no"),
+        "line",
+        "loaded_at",
     )
 
 
