@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from arledger.session import checkpoint_root
@@ -25,3 +30,17 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def batch_slices(texts: pa.Array, most_bytes: int = 1 << 25) -> Iterator[pa.Array]:
+    """The texts in slices of about ``most_bytes``, so that work on a batch has bounded memory.
+
+    A text is never cut: one that is larger by itself makes a slice of its own.
+    """
+    ends = np.cumsum(pc.binary_length(pc.fill_null(texts, "")).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield texts[start:stop]
+        start = stop
