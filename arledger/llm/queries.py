@@ -10,11 +10,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arledger.llm.language import language_of, train_language_model
 from arledger.llm.length_buckets import pack_documents
 from arledger.llm.line_dedup import drop_repeated_lines
+from arledger.llm.quality import judge_documents, train_quality_model
 from arledger.llm.simhash_dedup import near_duplicate_groups
 from arledger.llm.token_files import read_token_files, write_token_files
 from arledger.llm.tokens import tokenizer_json
+from arledger.llm.words import class_sample
 from arledger.session import checkpoint_root
 
 
@@ -43,3 +46,21 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer_json(), end_id=2)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, base rule and classifier verdict of every document."""
+    documents = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where("quality IS NOT NULL").select("doc_id", "quality")
+    model = train_quality_model(documents.select("doc_id", "text").join(class_sample(labels, "quality", 1500), "doc_id"))
+    judged = judge_documents(documents.select("doc_id", "text"), model)
+    return judged.select("doc_id", "quality.*", "base_failed", "kept")
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them teaches the model nothing."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train_language_model(documents.where(~held_out).select("text", "lang"))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
