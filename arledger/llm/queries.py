@@ -10,10 +10,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arledger.llm.decontamination import benchmark_leaks
 from arledger.llm.language import language_of, train_language_model
 from arledger.llm.length_buckets import pack_documents
 from arledger.llm.line_dedup import drop_repeated_lines
 from arledger.llm.quality import judge_documents, train_quality_model
+from arledger.llm.shards import balanced_shards
 from arledger.llm.simhash_dedup import near_duplicate_groups
 from arledger.llm.token_files import read_token_files, write_token_files
 from arledger.llm.tokens import tokenizer_json
@@ -64,3 +66,23 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(documents.where(~held_out).select("text", "lang"))
     found = documents.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with their places."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and slot of every document; all shards have nearly the same bytes."""
+    placed = balanced_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
