@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arledger.llm.training import Adam, sigmoid
 from arledger.llm.words import class_sample, word_batches
 
 UNKNOWN = "und"
@@ -26,10 +27,6 @@ LONGEST = 24
 ROWS = 4096
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def gru_forward(inputs: np.ndarray, mask: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list]:
     """States after every step, and what the way back needs.
 
@@ -40,7 +37,7 @@ def gru_forward(inputs: np.ndarray, mask: np.ndarray, recurrent: np.ndarray) ->
     state, states, kept = np.zeros((inputs.shape[1], units), np.float32), [], []
     for x, on in zip(inputs, mask):
         inner = state @ recurrent
-        gates = _sigmoid(x[:, : 2 * units] + inner[:, : 2 * units])
+        gates = sigmoid(x[:, : 2 * units] + inner[:, : 2 * units])
         reset, update = gates[:, :units], gates[:, units:]
         candidate = np.tanh(x[:, 2 * units :] + reset * inner[:, 2 * units :])
         kept.append((state, reset, update, candidate, inner[:, 2 * units :]))
@@ -166,17 +163,11 @@ def train_language_model(
         return model
     wanted = np.searchsorted(languages, sample["language"])
     of_language = [np.flatnonzero(wanted == i) for i in range(outputs)]
-    mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
+    adam = Adam(weights, steps)
+    for _ in range(steps):
         rows = np.concatenate([chance.choice(known, 384 // outputs + 1) for known in of_language])
-        blocks = byte_sequences(pa.array(sample["word"].to_numpy()[rows]))
-        for codes, mask, word in blocks:
-            _, grads = model.gradients(codes, mask, wanted[rows][word])
-            rate = 0.01 * min(1, 2 * (1 - step / (steps + 1)))
-            for w, g, m, v in zip(weights, grads, mean, spread):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        for codes, mask, word in byte_sequences(pa.array(sample["word"].to_numpy()[rows])):
+            adam.update(model.gradients(codes, mask, wanted[rows][word])[1])
     return model
 
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arledger.llm.training import sigmoid
 from arledger.llm.words import WordBatch, class_sample, word_batches
 
 HASH_BITS = 18
@@ -67,11 +68,7 @@ class QualityModel:
         slots, grams, owner = word_features(batch.distinct)
         sizes = np.maximum(np.bincount(owner, minlength=len(slots)), 1)
         per_word = self.weights[slots] + np.bincount(owner, self.weights[grams], len(slots)) / sizes
-        return _sigmoid(self.scale * batch.total(per_word) / np.maximum(batch.counts, 1) + self.shift)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+        return sigmoid(self.scale * batch.total(per_word) / np.maximum(batch.counts, 1) + self.shift)
 
 
 def _vector(batch: WordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +122,7 @@ def _fit(sample: pd.DataFrame, rounds: int) -> QualityModel:
     squares, total = np.full(2 * SIZE, 1e-8), (~kept_back).sum()
     for _ in range(rounds):
         scores = np.bincount(row_l, weights[slot_l] * share_l, len(sample))
-        wrong = (_sigmoid(scores) - labels) * ~kept_back / total
+        wrong = (sigmoid(scores) - labels) * ~kept_back / total
         slope = np.bincount(slot_l, wrong[row_l] * share_l, 2 * SIZE) + 1e-7 * weights
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)
@@ -142,7 +139,7 @@ def _calibrated(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     wanted = np.where(labels == 1, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
     inputs, found = np.stack([scores, np.ones_like(scores)], axis=1), np.array([1.0, 0.0])
     for _ in range(50):
-        p = _sigmoid(inputs @ found)
+        p = sigmoid(inputs @ found)
         slope = inputs.T @ (p - wanted) + 1e-3 * found
         bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
         found = found - np.clip(np.linalg.solve(bend, slope), -2, 2)

@@ -14,6 +14,7 @@ from arledger.llm.decontamination import benchmark_leaks
 from arledger.llm.language import language_of, train_language_model
 from arledger.llm.length_buckets import pack_documents
 from arledger.llm.line_dedup import drop_repeated_lines
+from arledger.llm.main_text import main_text_of, train_block_model
 from arledger.llm.quality import judge_documents, train_quality_model
 from arledger.llm.shards import balanced_shards
 from arledger.llm.simhash_dedup import near_duplicate_groups
@@ -86,3 +87,10 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    text = main_text_of(train_block_model(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
