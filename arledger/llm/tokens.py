@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from arledger.llm.frames import batch_slices
 
 #: Words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 _loaded: dict[int, tuple[Tokenizer, bool, dict[str, bytes]]] = {}
 
 
@@ -55,14 +55,14 @@ def encoded(content: str, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
         words = pc.ascii_split_whitespace(part)
         distinct = words.flatten().dictionary_encode()
         per_word = _word_ids(tokenizer, known, distinct.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, per_word), np.int64, len(per_word)) // 4
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(per_word), np.uint32)
+        sizes = np.fromiter(map(len, per_word), np.int32, len(per_word)) // 4
+        starts, flat = np.cumsum(sizes, dtype=np.int32) - sizes, np.frombuffer(b"".join(per_word), np.uint32)
         place = distinct.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[place]
-        ends = np.append(0, np.cumsum(lengths))
-        ids = flat[np.repeat(starts[place] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        ids = flat[np.repeat(starts[place] - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)]
         offsets = words.offsets.to_numpy()
-        yield np.diff(ends[offsets - offsets[0]]), ids
+        yield np.diff(ends[offsets - offsets[0]]).astype(np.int64), ids
 
 
 def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
