@@ -32,7 +32,7 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def batch_slices(texts: pa.Array, most_bytes: int = 1 << 24) -> Iterator[pa.Array]:
+def batch_slices(texts: pa.Array, most_bytes: int = 1 << 23) -> Iterator[pa.Array]:
     """The texts in slices of about ``most_bytes``, so that work on a batch has bounded memory.
 
     A text is never cut: one that is larger by itself makes a slice of its own.
@@ -43,4 +43,5 @@ def batch_slices(texts: pa.Array, most_bytes: int = 1 << 24) -> Iterator[pa.Arra
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
         yield texts[start:stop]
+        pa.default_memory_pool().release_unused()
         start = stop

@@ -24,7 +24,7 @@ UNKNOWN = "und"
 #: Words of more bytes are read in pieces of this length.
 LONGEST = 24
 #: Byte sequences that are read side by side.
-ROWS = 4096
+ROWS = 1024
 
 
 def gru_forward(inputs: np.ndarray, mask: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list]:

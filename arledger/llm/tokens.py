@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 from arledger.llm.frames import batch_slices
 
 #: Words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
+#: Words given to the tokenizer in one call; its results take about a kilobyte each.
+ENCODED_AT_ONCE = 1 << 12
 _loaded: dict[int, tuple[Tokenizer, bool, dict[str, bytes]]] = {}
 
 
@@ -68,9 +70,10 @@ def encoded(content: str, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
 def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
     found = [known.get(word) for word in words]
     fresh = [i for i, ids in enumerate(found) if ids is None]
-    encodings = tokenizer.encode_batch_fast([words[i] for i in fresh], add_special_tokens=False)
-    for i, encoding in zip(fresh, encodings):
-        found[i] = np.array(encoding.ids, np.uint32).tobytes()
+    for some in (fresh[i : i + ENCODED_AT_ONCE] for i in range(0, len(fresh), ENCODED_AT_ONCE)):
+        encodings = tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
+        for i, encoding in zip(some, encodings):
+            found[i] = np.array(encoding.ids, np.uint32).tobytes()
     for i in fresh[: max(0, REMEMBERED_WORDS - len(known))]:
         known[words[i]] = found[i]
     return found
