@@ -21,7 +21,10 @@ INT64_MAX_DIGITS = 19
 
 # An amount: optional sign, digits with an optional decimal point and fraction
 # (either side of the point may be empty, not both), optional exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# The exponent of an amount that has one.
+EXPONENT_PATTERN = r"[eE]([+-]?[0-9]+)\z"
 
 # Exact money type of stored amounts: 16 integer digits and cents.
 AMOUNT_TYPE = "decimal(18,2)"
@@ -53,7 +56,7 @@ def field(fields: Column | str, index: int) -> Column:
 
 def is_ascii_digits(text: Column | str) -> Column:
     """True when the text is one or more ASCII digits (null stays null)."""
-    return _col(text).rlike("^[0-9]+$")
+    return _col(text).rlike(r"^[0-9]+\z")
 
 
 def parse_int64(text: Column | str) -> Column:
@@ -79,7 +82,7 @@ def parse_compact_date(raw: Column | str) -> Column:
     """
     padded = pad_compact_date(raw)
     return F.when(
-        padded.rlike("^[0-9]{8}$") & (F.substring(padded, 5, 4) != "0000"),
+        padded.rlike(r"^[0-9]{8}\z") & (F.substring(padded, 5, 4) != "0000"),
         F.try_to_date(padded, COMPACT_DATE_FORMAT),
     )
 
@@ -102,10 +105,18 @@ def parse_amount(raw: Column | str) -> Column:
     """A landed amount as exact ``decimal(18,2)``, null when malformed.
 
     Rounds half away from zero to cents; 'nan', 'inf', '1,5' and '' are null,
-    as is any value with more than 16 integer digits after rounding.
+    as is any value with more than 16 integer digits after rounding.  An exponent
+    far beyond the text's own length decides the value by itself: writing such
+    a number out could take a task forever.
     """
     c = _col(raw)
-    return F.when(c.rlike(AMOUNT_PATTERN), c.try_cast(AMOUNT_TYPE))
+    text = F.regexp_extract(c, EXPONENT_PATTERN, 1)
+    lowest = F.when(text.startswith("-"), F.lit(-(1 << 40))).otherwise(F.lit(1 << 40))
+    exponent = F.when(text == "", F.lit(0)).otherwise(F.coalesce(text.try_cast("bigint"), lowest))
+    near = exponent.between(-F.length(c) - 20, F.length(c) + 20)
+    vanishes = (exponent < 0) | ~c.rlike(r"^[+-]?[0.]*[1-9]")
+    value = F.when(near, c.try_cast(AMOUNT_TYPE)).when(vanishes, F.lit(0).cast(AMOUNT_TYPE))
+    return F.when(c.rlike(AMOUNT_PATTERN), value)
 
 
 def parse_paid_flag(flag: Column | str) -> Column:

@@ -9,6 +9,7 @@ the storage the cluster shares, and return what they read back.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,18 @@ from arledger.functions import (
     split_fields as split_text,
     strip_line as strip_text,
 )
-from arledger.operators import debtor, financial, landed, validation
+from arledger.operators import aging, debtor, financial, landed, validation
 from arledger.operators.ordering import number_rows
 from arledger.plans import load, reports
 from arledger.schemas import LINE_SCHEMA
 from arledger.session import checkpoint_root
-from arledger.sources.lines import read_line_table, scan_missing_as_empty as read_or_empty, spread_small_scan
+from arledger.sources.lines import read_line_table, scan_missing_as_empty as read_or_empty
 from arledger.sources.table_store import TableStore
 
 
 # -- inputs ------------------------------------------------------------------
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +283,20 @@ def daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return debtor.daily_ledger(payment_lines(spark, data_dir))
 
 
+def monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aging.monthly_ledger(payment_lines(spark, data_dir))
+
+
+def customer_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aging.customer_aging(
+        ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir), datetime.date(2015, 12, 31)
+    )
+
+
+def late_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aging.late_payment_lines(payment_lines(spark, data_dir), max_days=30)
+
+
 def unpack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_ledger(spark, data_dir).select("date_label", "owed", "received")
 

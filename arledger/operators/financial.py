@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from arledger.functions import owed, received
 from arledger.functions.measures import TOTAL_TYPE, zero
-from arledger.operators.joins import salted_join
 
 
 PAYMENT_COLUMNS = ("customer_id", "payment_date", "extra", "amount", "paid")
@@ -98,16 +97,11 @@ def label_status_columns(payments: DataFrame) -> DataFrame:
 def enrich_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Every payment with the stored record(s) of its customer, or nulls.
 
-    A salted left join keeps a customer holding a large share of the payments
-    from landing in one task.
+    Adaptive execution splits the partition of a customer that holds a large
+    share of the payments, and that of payments without an id.
     """
-    return salted_join(
-        payments.select(*PAYMENT_COLUMNS),
-        customers.select(*CUSTOMER_COLUMNS),
-        "customer_id",
-        "id",
-        how="left",
-    )
+    customers = customers.select(*CUSTOMER_COLUMNS)
+    return payments.select(*PAYMENT_COLUMNS).join(customers, F.col("customer_id") == customers["id"], "left")
 
 
 def totals_per_customer(payments: DataFrame) -> DataFrame:

@@ -44,10 +44,11 @@ def report_customer_lines(customer_lines: DataFrame) -> DataFrame:
     )
 
 
-def payment_facts(payment_lines: DataFrame) -> DataFrame:
+def payment_facts(payment_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted payment lines under the report rules, one row per line.
 
-    ``customer_id`` is the exact text of field 0; field 2 is skipped.
+    ``customer_id`` is the exact text of field 0; field 2 is skipped.  ``keep``
+    names columns of the lines to carry along.
     """
     checked = check_lines(payment_lines, "payments", REPORT_RULES)
     return accepted_lines(checked).select(
@@ -56,6 +57,7 @@ def payment_facts(payment_lines: DataFrame) -> DataFrame:
         parse_compact_date(field(_F, 1)).alias("payment_date"),
         parse_amount(field(_F, 3)).alias("amount"),
         parse_paid_flag(field(_F, 4)).alias("paid"),
+        *keep,
     )
 
 

@@ -174,6 +174,16 @@ def materialize(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(report.schema).parquet(path)
 
 
+# Names keep their outer blanks, and quotes are doubled as CSV readers expect.
+SHEET_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def publish_sheets(sheets: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each sheet as a CSV dataset with a header line and no index column.
 
@@ -184,7 +194,7 @@ def publish_sheets(sheets: dict[str, DataFrame], out_dir: str) -> dict[str, str]
     paths = {}
     for sheet, df in sheets.items():
         path = f"{out_dir.rstrip('/')}/{sheet}"
-        df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+        df.write.mode("errorifexists").options(**SHEET_OPTIONS).csv(path)
         paths[sheet] = path
     return paths
 
@@ -193,7 +203,7 @@ def read_back_sheets(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Per published sheet: its header line and its data row count."""
     frames = []
     for sheet, path in paths.items():
-        back = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+        back = spark.read.options(**SHEET_OPTIONS).csv(path)
         header = ",".join(back.columns)
         frames.append(
             back.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -2,8 +2,8 @@
 
 Whole-file rejection needs every line of a file before deciding it.  Lines
 of one file land within seconds of each other, so a file counts as complete
-once the stream's event time (the latest ``loaded_at`` seen) has moved
-``quiet_seconds`` past the file's last line.  :meth:`FileGate.flush` decides
+once its kind's event time (the latest ``loaded_at`` seen among customer lines, or
+among payment lines) has moved ``quiet_seconds`` past the file's last line.  :meth:`FileGate.flush` decides
 every file still open, for when the input is known to be drained.
 
 Per micro-batch, the gate:
@@ -17,13 +17,18 @@ Per micro-batch, the gate:
    decided files in one commit, tagged with the batch id;
 5. calls ``on_commit`` (for example to republish report sheets).
 
-A replayed batch finds its tag in the commit log and changes nothing; a batch
+A line of a file that is already decided stops the stream with an error: the
+file was judged without it.
+
+A replayed batch finds its tag in the commit log and changes no table, but calls
+``on_commit`` again, in case the first run stopped before it; a batch
 stopped before its commit left nothing visible, so the replay does all of
 it.  The open lines are bounded by the quiet period, not by the history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -72,13 +77,15 @@ class FileGate:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._step(batch.select(*GATE_SCHEMA.fieldNames()), f"batch-{batch_id}", final=False)
 
-    def flush(self, token: str = "flush") -> None:
+    def flush(self) -> None:
         """Decide every open file now (the input is drained)."""
-        self._step(None, token, final=True)
+        self._step(None, f"flush-{uuid.uuid4().hex}", final=True)
 
     def _step(self, batch: DataFrame | None, token: str, final: bool) -> None:
         store = self.store
         if store.has_token(token):
+            if self.on_commit is not None:
+                self.on_commit(store, token)
             return
         spark = store.spark
         lines = store.read(OPEN_LINES, GATE_SCHEMA)
@@ -90,15 +97,15 @@ class FileGate:
         per_file = lines.groupBy("kind", "file_name").agg(
             F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("last_loaded_at")
         )
-        if final:
-            complete = per_file
-        else:
-            latest = lines.agg(F.max("loaded_at").alias("t")).first()["t"]
-            if latest is None:
-                complete = per_file.limit(0)
-            else:
-                cutoff = F.lit(latest) - F.make_interval(secs=F.lit(self.quiet_seconds))
-                complete = per_file.where(F.col("last_loaded_at") < cutoff)
+        late = per_file.join(self.decided_files(), ["kind", "file_name"], "left_semi").first()
+        if late is not None:
+            raise RuntimeError(f"lines of {late['file_name']} arrived after the file was decided")
+        complete = per_file
+        if not final:
+            # One row per kind.
+            clocks = per_file.groupBy("kind").agg(F.max("last_loaded_at").alias("latest"))
+            quiet = F.make_interval(secs=F.lit(self.quiet_seconds))
+            complete = per_file.join(F.broadcast(clocks), "kind").where(F.col("last_loaded_at") < F.col("latest") - quiet)
         staged_complete = store.stage("gate_complete", complete.select(*DECIDED_SCHEMA.fieldNames()))
         complete = spark.read.schema(DECIDED_SCHEMA).parquet(staged_complete.segment)
 

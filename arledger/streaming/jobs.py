@@ -7,6 +7,8 @@ resumes where the last committed batch ended and never applies a batch twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -137,6 +139,10 @@ def debtor_report_sheets(store: TableStore) -> DataFrame:
 
 
 def publish_debtor_report(store: TableStore, token: str) -> None:
-    """Republish both debtor sheets (CSV with headers, report order) after a commit."""
+    """Republish both debtor sheets (CSV with headers, report order) after a commit.
+
+    Each publication has a folder of its own, so one that a crash cut short is
+    never taken for a whole one; the folder's name begins with the commit's token.
+    """
     sheets = reports.debtor_exports_of_sheets(_numbered_debtor_sheets(store))
-    reports.publish_sheets(sheets, f"{store.root}/published/{token}")
+    reports.publish_sheets(sheets, f"{store.root}/published/{token}-{uuid.uuid4().hex}")
