@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arledger.llm.tokens import encoded
+from arledger.llm.tokens import encoded, id_type
 
 #: A block is closed once it holds so many tokens; a document is never cut.
 BLOCK_TOKENS = 1 << 20
@@ -66,18 +66,19 @@ def write_token_files(
     all executors share.
     """
     spark = documents.sparkSession
+    kind = id_type(tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for counts, ids in encoded(tokenizer, batch.column(1)):
                 ends = np.cumsum(counts + 1)
-                whole = np.full(ends[-1], end_id, np.uint32)
+                whole = np.full(ends[-1], end_id, kind)
                 inside = np.ones(len(whole), bool)
                 inside[ends - 1] = False
                 whole[inside] = ids
                 values = pa.Array.from_buffers(
-                    pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(whole)]
+                    pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends * kind.itemsize).astype(np.int32)), pa.py_buffer(whole)]
                 )
                 yield pa.RecordBatch.from_arrays([batch.column(0)[done : done + len(ends)], values], ["id", "ids"])
                 done += len(ends)
@@ -88,7 +89,7 @@ def write_token_files(
     ).write.option("compression", "zstd").parquet(encoded_path)
     rows = spark.read.parquet(encoded_path)
 
-    _token_counts(rows).withColumn(
+    _token_counts(rows, kind).withColumn(
         "rank", (F.row_number().over(Window.orderBy(F.desc("count"), "token_id")) - 1).cast("int")
     ).select("rank", "token_id").write.parquet(f"{folder}/ranks")
     ranks = _ranks(spark, folder)
@@ -99,18 +100,18 @@ def write_token_files(
         part, before, waiting, tokens = TaskContext.get().partitionId(), 0, [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(ids for _, ids in waiting), np.uint32)
+            ids = np.frombuffer(b"".join(ids for _, ids in waiting), kind)
             control, data = pack_numbers(rank_of[ids])
-            counts = [len(ids) // 4 for _, ids in waiting]
+            counts = [len(ids) // kind.itemsize for _, ids in waiting]
             columns = [[part], [before], [[i for i, _ in waiting]], [counts], [control], [data]]
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             names = ["part", "before", "doc_ids", "counts", "control", "data"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], names)
 
         for batch in batches:
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 waiting.append((doc, ids.as_py()))
-                tokens += len(waiting[-1][1]) // 4
+                tokens += len(waiting[-1][1]) // kind.itemsize
                 if tokens >= BLOCK_TOKENS:
                     yield block()
                     before, waiting, tokens = before + tokens, [], 0
@@ -121,14 +122,14 @@ def write_token_files(
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCKS).write.parquet(f"{folder}/blocks")
 
 
-def _token_counts(rows: DataFrame) -> DataFrame:
+def _token_counts(rows: DataFrame, kind: np.dtype) -> DataFrame:
     """How often each token occurs: ``token_id, count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), np.uint32), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_py(), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)

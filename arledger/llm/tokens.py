@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from arledger.llm.frames import batch_slices
 
 #: Words whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 300_000
 #: Words given to the tokenizer in one call; its results take about a kilobyte each.
 ENCODED_AT_ONCE = 1 << 12
 _loaded: dict[int, tuple[Tokenizer, bool, dict[str, bytes]]] = {}
@@ -43,7 +43,12 @@ def _words_stand_alone(tokenizer: Tokenizer) -> bool:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return ids(" It's\n\tso,  so 12 ") == ids("It's") + ids("so,") + ids("so") + ids("12")
+    return ids(" It's\n\tso,  so. 12 ") == ids("It's") + ids("so") + ids(",") + ids("so") + ids(".") + ids("12")
+
+
+def id_type(content: str, *more: int) -> np.dtype:
+    """The smallest unsigned type that holds all of the tokenizer's ids and some more ids."""
+    return np.dtype("<u2" if max(_tokenizer(content)[0].get_vocab_size(), *more) < 1 << 16 else "<u4")
 
 
 def encoded(content: str, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,12 +73,16 @@ def encoded(content: str, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
-    found = [known.get(word) for word in words]
-    fresh = [i for i, ids in enumerate(found) if ids is None]
+    """Ids of each word.  A full stop or comma after a letter is a token of its own."""
+    marks = {mark: np.array(tokenizer.encode(mark, add_special_tokens=False).ids, np.uint32).tobytes() for mark in (".", ",")}
+    ends = [word[-1:] if word[-1:] in marks and "a" <= word[-2:-1].lower() <= "z" else "" for word in words]
+    bases = [word[:-1] if end else word for word, end in zip(words, ends)]
+    fresh = list({base for base in bases if base not in known})
+    found = {}
     for some in (fresh[i : i + ENCODED_AT_ONCE] for i in range(0, len(fresh), ENCODED_AT_ONCE)):
-        encodings = tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
-        for i, encoding in zip(some, encodings):
-            found[i] = np.array(encoding.ids, np.uint32).tobytes()
-    for i in fresh[: max(0, REMEMBERED_WORDS - len(known))]:
-        known[words[i]] = found[i]
-    return found
+        for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            found[word] = np.array(encoding.ids, np.uint32).tobytes()
+    ids = [(known.get(base) or found.get(base, b"")) + marks.get(end, b"") for base, end in zip(bases, ends)]
+    for word in fresh[: max(0, REMEMBERED_WORDS - len(known))]:
+        known[word] = found[word]
+    return ids
