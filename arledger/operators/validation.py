@@ -10,9 +10,9 @@ Two rule sets apply to the same landed lines:
 
 Under both, one malformed line rejects its whole file.  Verdicts are computed
 per file with a partially aggregated ``groupBy(file_name)`` (one row per file),
-and accepted lines are kept with a semi-join on that small verdict table, so
-the lines themselves are never shuffled by file and a huge file cannot become
-a hot task.
+and accepted lines are kept with a semi-join on that verdict table.  While the
+table is small enough to broadcast, the lines aren't shuffled; beyond that,
+adaptive execution splits the partition of a huge file.
 """
 
 from __future__ import annotations
