@@ -31,12 +31,12 @@ from arledger.functions import (
     split_fields as split_text,
     strip_line as strip_text,
 )
-from arledger.operators import aging, debtor, financial, landed, validation
+from arledger.operators import aging, debtor, financial, landed, statements, validation
 from arledger.operators.ordering import number_rows
 from arledger.plans import load, reports
 from arledger.schemas import LINE_SCHEMA
 from arledger.session import checkpoint_root
-from arledger.sources.lines import read_line_table, scan_missing_as_empty as read_or_empty
+from arledger.sources.lines import landed_text_or_empty, read_line_table, scan_missing_as_empty as read_or_empty
 from arledger.sources.table_store import TableStore
 
 
@@ -297,6 +297,22 @@ def late_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return aging.late_payment_lines(payment_lines(spark, data_dir), max_days=30)
 
 
+def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.repeated_payments(payment_lines(spark, data_dir))
+
+
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.customer_statements(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+
+
+def debt_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.debt_ranking(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+
+
+def reconcile_report_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reconcile_report_sheets(ledger_entries(spark, data_dir), debtor_accounts(spark, data_dir))
+
+
 def unpack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_ledger(spark, data_dir).select("date_label", "owed", "received")
 
@@ -335,10 +351,15 @@ def compare_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def debtor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both debtor sheets as CSV datasets, then return them as one DataFrame."""
     out = run_folder(spark, "debtor-report")
-    sheets = reports.debtor_sheets(customer_lines(spark, data_dir), payment_lines(spark, data_dir))
-    report = reports.materialize(spark, reports.debtor_report_from_sheets(sheets), f"{out}/report")
-    reports.publish_sheets(reports.debtor_exports_of_sheets(sheets), f"{out}/sheets")
-    return report
+    return reports.publish_debtor_report(customer_lines(spark, data_dir), payment_lines(spark, data_dir), out)
+
+
+def debtor_report_of_text_files(spark: SparkSession, customer_folder: str, payment_folder: str) -> DataFrame:
+    """:func:`debtor_report` from the landed text files themselves; a missing folder holds no lines."""
+    out = run_folder(spark, "debtor-report")
+    return reports.publish_debtor_report(
+        landed_text_or_empty(spark, customer_folder), landed_text_or_empty(spark, payment_folder), out
+    )
 
 
 # -- financial report (stored tables) -------------------------------------------------

@@ -82,8 +82,8 @@ def read_payments(payment_lines: DataFrame) -> DataFrame:
     return typed_payments(accepted_lines(checked))
 
 
-def typed_payments(split_payment_lines: DataFrame) -> DataFrame:
-    """Type split, well-formed payment lines (keeps ``line_id``)."""
+def typed_payments(split_payment_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type split, well-formed payment lines (keeps ``line_id`` and the columns in ``keep``)."""
     return split_payment_lines.select(
         "line_id",
         parse_int64(field(_F, 0)).alias("customer_id"),
@@ -91,6 +91,7 @@ def typed_payments(split_payment_lines: DataFrame) -> DataFrame:
         parse_int64(field(_F, 2)).alias("extra"),
         parse_amount(field(_F, 3)).alias("amount"),
         parse_paid_flag(field(_F, 4)).alias("paid"),
+        *keep,
     )
 
 

@@ -24,9 +24,9 @@ _START = "__start"
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[Column | str], name: str = "row_no"
+    df: DataFrame, order: Sequence[Column | str], name: str = "row_no", number_type: str = "int"
 ) -> DataFrame:
-    """Add ``name`` (int, from 1) following ``order``; ties are broken arbitrarily.
+    """Add ``name`` (from 1) following ``order``; ties are broken arbitrarily.
 
     The result comes out in ``order``: partitions follow the key ranges and
     each is sorted, so no second shuffle is needed to present it.
@@ -55,6 +55,6 @@ def number_rows(
         ).alias(_START),
     )
     numbered = ranked.join(F.broadcast(starts), _PART).withColumn(
-        name, (F.col(_START) + F.col(_POS) - F.col("__first") + 1).cast("int")
+        name, (F.col(_START) + F.col(_POS) - F.col("__first") + 1).cast(number_type)
     )
     return numbered.drop(_PART, _POS, _START, "__first").sortWithinPartitions(name)

@@ -148,18 +148,23 @@ def load_new_files(
     customer_lines: DataFrame,
     payment_lines: DataFrame,
     run_token: str | None = None,
+    retry_rejected: bool = False,
 ) -> DataFrame:
     """Append the files not handled by an earlier run; return this run's verdicts.
 
     Files already recorded in the file registry (loaded or rejected) are
-    skipped by name.  Rows keep their ``line_id``; ``store`` should hold only
+    skipped by name; with ``retry_rejected``, only the loaded ones are, so a
+    rejected file is loaded once it comes back corrected.  Rows keep their ``line_id``; ``store`` should hold only
     incrementally loaded tables.  The new rows of both
     tables and the registry entries are published in one commit, so a run
     stopped midway is simply rerun: nothing of it was visible, and nothing is
     loaded twice.
     """
     store.create_if_absent(FILE_REGISTRY, FILE_REGISTRY_SCHEMA)
-    seen = store.read(FILE_REGISTRY).select("file_name")
+    seen = store.read(FILE_REGISTRY)
+    if retry_rejected:
+        seen = seen.where("accepted")
+    seen = seen.select("file_name")
     new_customers = customer_lines.join(seen, "file_name", "left_anti")
     new_payments = payment_lines.join(seen, "file_name", "left_anti")
     staged_verdicts = store.stage("run_verdicts", validate(new_customers, new_payments))

@@ -174,6 +174,14 @@ def materialize(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(report.schema).parquet(path)
 
 
+def publish_debtor_report(customer_lines: DataFrame, payment_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write both debtor sheets under ``out_dir`` and return them as one DataFrame."""
+    sheets = debtor_sheets(customer_lines, payment_lines)
+    report = materialize(customer_lines.sparkSession, debtor_report_from_sheets(sheets), f"{out_dir}/report")
+    publish_sheets(debtor_exports_of_sheets(sheets), f"{out_dir}/sheets")
+    return report
+
+
 # Names keep their outer blanks, and quotes are doubled as CSV readers expect.
 SHEET_OPTIONS = {
     "header": "true",
@@ -267,15 +275,15 @@ def compare_daily_totals(payment_lines: DataFrame) -> DataFrame:
 def reconcile_reports(customer_lines: DataFrame, payment_lines: DataFrame) -> DataFrame:
     """One row: daily totals, customer balances and orphan totals, both measures.
 
-    The three come from the daily ledger, the balances and the orphan
-    aggregate as published, so the law daily = balances + orphans checks
-    them against each other.
+    The payment lines are read once, for the totals per date and per customer id.
+    The law daily = balances + orphans checks them against each other.
     """
     customers = report_customers(customer_lines)
+    ledger, per_id = debtor.ledger_and_customer_totals(payment_lines)
     parts = {
-        "daily": debtor.daily_ledger(payment_lines),
-        "balances": debtor.customer_balances(customers, payment_lines),
-        "orphan": debtor.orphan_payment_lines(payment_lines, customers),
+        "daily": ledger,
+        "balances": debtor.attach_totals(customers, per_id),
+        "orphan": per_id.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_anti"),
     }
     stacked = None
     for part, df in parts.items():
@@ -297,3 +305,38 @@ def reconcile_reports(customer_lines: DataFrame, payment_lines: DataFrame) -> Da
         total("balances", "received"),
         total("orphan", "received"),
     )
+
+
+def reconcile_report_sheets(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Why the two financial sheets differ: one row for 'owed' and one for 'received'.
+
+    The totals are those of the sheets themselves.  The causes come from sums per
+    customer id, joined with the number of named rows stored for the id, so the
+    law by_name = by_date + undated - unknown_customer - nameless + repeated_id
+    checks the sheets.
+    """
+    undated = F.when(F.col("payment_date").isNull(), F.col("amount"))
+    per_id = payments.where("paid IS NOT NULL").groupBy("customer_id", "paid").agg(
+        F.sum("amount").alias("total"), F.sum(undated).alias("undated")
+    )
+    stored = customers.groupBy("id").agg(F.count("name").alias("named"))
+    named = F.col("named")
+    causes = per_id.join(stored, F.col("customer_id") == F.col("id"), "left").select(
+        F.when(F.col("paid"), "received").otherwise("owed").alias("measure"),
+        "undated",
+        F.when(named.isNull(), F.col("total")).alias("unknown_customer"),
+        F.when(named == 0, F.col("total")).alias("nameless"),
+        F.when(named > 1, F.col("total") * (named - 1)).alias("repeated_id"),
+    )
+
+    def sheet_total(sheet: DataFrame, name: str) -> DataFrame:
+        return sheet.agg(F.sum("owed").alias("owed"), F.sum("received").alias("received")).select(
+            F.expr("stack(2, 'owed', owed, 'received', received)").alias("measure", name)
+        )
+
+    by_date = sheet_total(financial.daily_summary(payments), "by_date_total")
+    by_name = sheet_total(financial.summary_by_name(payments, customers), "by_name_total")
+    # Two rows, whatever the payments hold.
+    parts = by_date.unionByName(by_name, allowMissingColumns=True).unionByName(causes, allowMissingColumns=True)
+    columns = ["by_date_total", "undated", "unknown_customer", "nameless", "repeated_id", "by_name_total"]
+    return parts.groupBy("measure").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL_TYPE).alias(c) for c in columns])

@@ -40,7 +40,8 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.format("text").option("wholetext", "false").load(paths)
+    # A line ends at a line feed alone; a carriage return is part of its text.
+    raw = spark.read.options(lineSep="\n", recursiveFileLookup="true").format("text").load(paths)
     text = F.col("value")
     if encoding.upper() not in ("UTF-8", "UTF8"):
         text = F.decode(F.col("value").cast("binary"), encoding)
@@ -70,6 +71,16 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
     )
 
 
+def landed_text_or_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a landing folder as a line table; no lines when there is no such folder."""
+    try:
+        return read_landed_text(spark, folder)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], LINE_SCHEMA)
+        raise
+
+
 def scan_missing_as_empty(spark: SparkSession, path: str, schema=LINE_SCHEMA) -> DataFrame:
     """Read a Parquet table, or an empty table of ``schema`` when the path does not exist.
 
