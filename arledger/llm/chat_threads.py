@@ -75,6 +75,7 @@ def replies_in_order(messages: DataFrame, conversation: str, order: list[str]) -
 
     Adds ``node`` (unique) and ``parent`` (null for a first message).  Messages are
     ordered across the cluster, so one long conversation takes no single task.
+    Nulls come first in every column of ``order``; rows alike in all of them each stay.
     """
     keys = [conversation, *order]
     placed = saved(
