@@ -21,7 +21,7 @@ from arledger.operators.validation import line_order_key
 def customer_directory(customers: DataFrame) -> DataFrame:
     """Every landed customer id with its name and two zero balances.
 
-    ``customers`` is :func:`report_customers` (or :func:`dedupe_customers`).
+    ``customers`` is :func:`report_customers`.
     """
     return customers.select("id", "name", zero().alias("owed"), zero().alias("received"))
 

@@ -128,22 +128,6 @@ def fill_sentinels(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_customers(report_customers: DataFrame) -> DataFrame:
-    """One row per id text: name of its last line, first line id, line count.
-
-    ``max_by``/``min_by`` over the line order are partial aggregates, so an id
-    listed on a large share of the lines is combined on each map task before
-    the shuffle.  ``first_seen`` is the line order of the id's first line.
-    """
-    order = line_order_key()
-    return report_customers.groupBy("id").agg(
-        F.max_by("name", order).alias("name"),
-        F.min_by("line_id", order).alias("first_line_id"),
-        F.count(F.lit(1)).alias("lines"),
-        F.min(order).alias("first_seen"),
-    )
-
-
 def _accepted_groups(
     per_file_key: DataFrame, scope: tuple[str, ...] = ("file_name",), few_rows_per_file: bool = False
 ) -> DataFrame:

@@ -132,12 +132,6 @@ def refresh_payments(store: TableStore, payment_lines: DataFrame) -> DataFrame:
     return store.read(PAYMENTS, PAYMENTS_SCHEMA)
 
 
-def refresh_customers(store: TableStore, customer_lines: DataFrame) -> DataFrame:
-    """Replace the customers table with the accepted customer files; return the table."""
-    store.replace(CUSTOMERS, stored_customers(customer_lines).select(*_CUSTOMER_COLS))
-    return store.read(CUSTOMERS, CUSTOMERS_SCHEMA)
-
-
 def file_first_arrival(lines: DataFrame) -> DataFrame:
     """Each file with the earliest landing time of its lines."""
     return lines.groupBy("file_name").agg(F.min("loaded_at").alias("first_loaded_at"))

@@ -41,10 +41,7 @@ PAYMENTS_DDL = (
     "customer_id BIGINT, payment_date DATE, extra BIGINT, amount DECIMAL(18,2), paid BOOLEAN"
 )
 
-# Fixed-width variant: blank-padded text columns.
-CUSTOMERS_FIXED_WIDTH_DDL = (
-    "id BIGINT, extra1 BIGINT, extra2 BIGINT, phone CHAR(24), name CHAR(128)"
-)
+# Widths of the blank-padded text columns of the fixed-width variant.
 PHONE_WIDTH = 24
 NAME_WIDTH = 128
 
