@@ -73,9 +73,9 @@ def encoded(content: str, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
-    """Ids of each word.  A full stop or comma after a letter is a token of its own."""
+    """Ids of each word.  A full stop or comma after an ASCII letter is a token of its own; others can join the letter's."""
     marks = {mark: np.array(tokenizer.encode(mark, add_special_tokens=False).ids, np.uint32).tobytes() for mark in (".", ",")}
-    ends = [word[-1:] if word[-1:] in marks and "a" <= word[-2:-1].lower() <= "z" else "" for word in words]
+    ends = [word[-1:] if word[-1:] in marks and word[-2:-1].isascii() and word[-2:-1].isalpha() else "" for word in words]
     bases = [word[:-1] if end else word for word, end in zip(words, ends)]
     fresh = list({base for base in bases if base not in known})
     found = {}

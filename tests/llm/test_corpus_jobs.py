@@ -69,7 +69,7 @@ def test_numbers_survive_packing():
 
 
 def test_words_give_the_ids_of_whole_texts(tokenizer):
-    texts = ["It's  12.5% of\tTHE <|endoftext|>x", "", None, "Éa éa ﬁ naïve x 中文 test!!", " a "]
+    texts = ["It's  12.5% of\tTHE <|endoftext|>x", "", None, "Éa éa ﬁ naïve x 中文 test!!", " a ", "BELEDİYESİ. Sİ, A. z,"]
     library = Tokenizer.from_str(tokenizer)
     for counts, ids in encoded(tokenizer, pa.array(texts, pa.string())):
         whole = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
