@@ -5,21 +5,26 @@ Every job takes (spark, data_dir), where ``data_dir`` holds the Parquet tables.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.llm.decontamination import benchmark_leaks
+from arledger.llm.frames import saved
 from arledger.llm.language import language_of, train_language_model
 from arledger.llm.length_buckets import pack_documents
 from arledger.llm.line_dedup import drop_repeated_lines
 from arledger.llm.main_text import main_text_of, train_block_model
+from arledger.llm.periodic_runs import repeats_of
 from arledger.llm.quality import judge_documents, train_quality_model
 from arledger.llm.shards import balanced_shards
 from arledger.llm.simhash_dedup import near_duplicate_groups
+from arledger.llm.token_counts import piece_model, with_token_counts
 from arledger.llm.token_files import read_token_files, write_token_files
 from arledger.llm.tokens import tokenizer_json
+from arledger.llm.vector_codes import vector_codes
 from arledger.llm.words import class_sample
 from arledger.session import checkpoint_root
 
@@ -94,3 +99,51 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     text = main_text_of(train_block_model(pages), F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every usable embedding, the error of all with its label, and a hash of the codebooks."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes(vectors, "vec_id", "embedding")
+    coded = saved(coded)
+    # One row per label.
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    components = ",".join(str(component) for codebook in codebooks for component in codebook.ravel())
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_token_counts(documents, "text", piece_model()).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+    )
+
+
+def run_digests(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Number of periodic runs of each text, its longest run, and hashes of all runs and of the text without repeats."""
+    found = texts.select(id_column, repeats_of(F.col(text_column)).alias("found")).select(id_column, "found.*")
+    # The greatest entry is the longest run, the first one on a tie.
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        id_column,
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
