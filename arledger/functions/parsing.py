@@ -21,7 +21,8 @@ INT64_MAX_DIGITS = 19
 
 # An amount: optional sign, digits with an optional decimal point and fraction
 # (either side of the point may be empty, not both), optional exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+PLAIN_AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+EXPONENT_AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\z"
 
 # The exponent of an amount that has one.
 EXPONENT_PATTERN = r"[eE]([+-]?[0-9]+)\z"
@@ -29,8 +30,6 @@ EXPONENT_PATTERN = r"[eE]([+-]?[0-9]+)\z"
 # Exact money type of stored amounts: 16 integer digits and cents.
 AMOUNT_TYPE = "decimal(18,2)"
 
-COMPACT_DATE_FORMAT = "ddMMyyyy"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -81,10 +80,9 @@ def parse_compact_date(raw: Column | str) -> Column:
     calendar day in year 0001 or later.
     """
     padded = pad_compact_date(raw)
-    return F.when(
-        padded.rlike(r"^[0-9]{8}\z") & (F.substring(padded, 5, 4) != "0000"),
-        F.try_to_date(padded, COMPACT_DATE_FORMAT),
-    )
+    # A cast of ISO text is several times faster than a parse by pattern.
+    iso = F.concat_ws("-", F.substring(padded, 5, 4), F.substring(padded, 3, 2), F.substring(padded, 1, 2))
+    return F.when(padded.rlike(r"^[0-9]{8}\z") & (F.substring(padded, 5, 4) != "0000"), iso.try_cast("date"))
 
 
 def slash_compact_date(raw: Column | str) -> Column:
@@ -105,18 +103,27 @@ def parse_amount(raw: Column | str) -> Column:
     """A landed amount as exact ``decimal(18,2)``, null when malformed.
 
     Rounds half away from zero to cents; 'nan', 'inf', '1,5' and '' are null,
-    as is any value with more than 16 integer digits after rounding.  An exponent
-    far beyond the text's own length decides the value by itself: writing such
-    a number out could take a task forever.
+    as is any value with more than 16 integer digits after rounding.  Only
+    amounts with an exponent take the longer way (:func:`_exponent_amount`).
     """
     c = _col(raw)
+    return F.when(c.rlike(PLAIN_AMOUNT_PATTERN), c.try_cast(AMOUNT_TYPE)).when(
+        c.rlike(EXPONENT_AMOUNT_PATTERN), _exponent_amount(c)
+    )
+
+
+def _exponent_amount(c: Column) -> Column:
+    """The value of an amount with an exponent.
+
+    An exponent far beyond the text's own length decides the value by itself:
+    writing such a number out could take a task forever.
+    """
     text = F.regexp_extract(c, EXPONENT_PATTERN, 1)
     lowest = F.when(text.startswith("-"), F.lit(-(1 << 40))).otherwise(F.lit(1 << 40))
-    exponent = F.when(text == "", F.lit(0)).otherwise(F.coalesce(text.try_cast("bigint"), lowest))
+    exponent = F.coalesce(text.try_cast("bigint"), lowest)
     near = exponent.between(-F.length(c) - 20, F.length(c) + 20)
     vanishes = (exponent < 0) | ~c.rlike(r"^[+-]?[0.]*[1-9]")
-    value = F.when(near, c.try_cast(AMOUNT_TYPE)).when(vanishes, F.lit(0).cast(AMOUNT_TYPE))
-    return F.when(c.rlike(AMOUNT_PATTERN), value)
+    return F.when(near, c.try_cast(AMOUNT_TYPE)).when(vanishes, F.lit(0).cast(AMOUNT_TYPE))
 
 
 def parse_paid_flag(flag: Column | str) -> Column:

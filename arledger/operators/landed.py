@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from arledger.functions import (
     field,
     normalize_phone,
-    parse_amount,
-    parse_compact_date,
     parse_int64,
     parse_paid_flag,
     sentinel_if_empty,
@@ -54,8 +52,8 @@ def payment_facts(payment_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return accepted_lines(checked).select(
         "line_id",
         field(_F, 0).alias("customer_id"),
-        parse_compact_date(field(_F, 1)).alias("payment_date"),
-        parse_amount(field(_F, 3)).alias("amount"),
+        "payment_date",
+        "amount",
         parse_paid_flag(field(_F, 4)).alias("paid"),
         *keep,
     )
@@ -82,14 +80,14 @@ def read_payments(payment_lines: DataFrame) -> DataFrame:
     return typed_payments(accepted_lines(checked))
 
 
-def typed_payments(split_payment_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type split, well-formed payment lines (keeps ``line_id`` and the columns in ``keep``)."""
-    return split_payment_lines.select(
+def typed_payments(checked_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type checked, well-formed payment lines (keeps ``line_id`` and the columns in ``keep``)."""
+    return checked_lines.select(
         "line_id",
         parse_int64(field(_F, 0)).alias("customer_id"),
-        parse_compact_date(field(_F, 1)).alias("payment_date"),
+        "payment_date",
         parse_int64(field(_F, 2)).alias("extra"),
-        parse_amount(field(_F, 3)).alias("amount"),
+        "amount",
         parse_paid_flag(field(_F, 4)).alias("paid"),
         *keep,
     )
@@ -170,8 +168,8 @@ def _parsed_payments(payment_lines: DataFrame, rules: str) -> DataFrame:
         "file_name",
         F.col("reason").isNotNull().alias("bad"),
         field(_F, 0).alias("customer_id"),
-        parse_compact_date(field(_F, 1)).alias("payment_date"),
-        parse_amount(field(_F, 3)).alias("amount"),
+        "payment_date",
+        "amount",
         parse_paid_flag(field(_F, 4)).alias("paid"),
     )
 

@@ -54,6 +54,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
 
 
+def split_payment_lines(lines: DataFrame) -> DataFrame:
+    """:func:`split_lines` of payment lines, with their ``payment_date`` and ``amount`` (null when malformed).
+
+    Both are columns of their own, so that the check of a line and its values
+    share one parse.
+    """
+    return split_lines(lines).withColumns(
+        {"payment_date": parse_compact_date(field("fields", 1)), "amount": parse_amount(field("fields", 3))}
+    )
+
+
 def _empty_or_int64(text: Column) -> Column:
     return (text == "") | parse_int64(text).isNotNull()
 
@@ -86,7 +97,7 @@ def customer_reason(rules: str = LOAD_RULES) -> Column:
 
 
 def payment_reason(rules: str = LOAD_RULES) -> Column:
-    """Why a split payment line is malformed, or null when it is well formed.
+    """Why a payment line from :func:`split_payment_lines` is malformed, or null when it is well formed.
 
     Load rules, first that applies: 'short', 'bad_customer_id' (field 0 not
     ASCII digits within 64 bits), 'bad_date' (field 1 not a real compact date),
@@ -96,8 +107,8 @@ def payment_reason(rules: str = LOAD_RULES) -> Column:
     """
     f = F.col("fields")
     short = F.col("n_fields") < PAYMENT_FIELD_COUNT
-    bad_date = parse_compact_date(field(f, 1)).isNull()
-    bad_amount = parse_amount(field(f, 3)).isNull()
+    bad_date = F.col("payment_date").isNull()
+    bad_amount = F.col("amount").isNull()
     if rules == REPORT_RULES:
         return (
             F.when(short, F.lit("short"))
@@ -116,10 +127,11 @@ def payment_reason(rules: str = LOAD_RULES) -> Column:
 def check_lines(lines: DataFrame, kind: str, rules: str = LOAD_RULES) -> DataFrame:
     """Split every line and add ``reason`` (null for a well-formed line).
 
-    ``kind`` is 'customers' or 'payments'.
+    ``kind`` is 'customers' or 'payments'; payment lines also get their date and amount.
     """
-    reason = customer_reason(rules) if kind == "customers" else payment_reason(rules)
-    return split_lines(lines).withColumn("reason", reason)
+    if kind == "customers":
+        return split_lines(lines).withColumn("reason", customer_reason(rules))
+    return split_payment_lines(lines).withColumn("reason", payment_reason(rules))
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arledger.functions import field, owed, parse_amount, parse_compact_date, parse_paid_flag, received
+from arledger.functions import field, owed, parse_paid_flag, received
 from arledger.functions.measures import TOTAL_TYPE, zero
 from arledger.operators import debtor, financial
 from arledger.operators.landed import report_customers
-from arledger.operators.validation import LOAD_RULES, REPORT_RULES, payment_reason, split_lines
+from arledger.operators.validation import LOAD_RULES, REPORT_RULES, payment_reason, split_payment_lines
 from arledger.operators.ordering import number_rows
 
 # Sheet names and column headers of the published workbook datasets, as the
@@ -233,12 +233,12 @@ def compare_daily_totals(payment_lines: DataFrame) -> DataFrame:
     over that small aggregate.  A date appears when some file accepted under
     either rule set carries it.
     """
-    parsed = split_lines(payment_lines).select(
+    parsed = split_payment_lines(payment_lines).select(
         "file_name",
         payment_reason(REPORT_RULES).isNotNull().alias("report_bad"),
         payment_reason(LOAD_RULES).isNotNull().alias("load_bad"),
-        parse_compact_date(field("fields", 1)).alias("payment_date"),
-        parse_amount(field("fields", 3)).alias("amount"),
+        "payment_date",
+        "amount",
         parse_paid_flag(field("fields", 4)).alias("paid"),
     )
     per_file_date = parsed.groupBy("file_name", "payment_date").agg(
