@@ -37,7 +37,7 @@ from arledger.plans import load, reports
 from arledger.schemas import LINE_SCHEMA
 from arledger.session import checkpoint_root
 from arledger.sources.lines import landed_text_or_empty, read_line_table, scan_missing_as_empty as read_or_empty
-from arledger.sources.table_store import TableStore
+from arledger.sources.tables import create_database
 
 
 # -- inputs ------------------------------------------------------------------
@@ -440,47 +440,48 @@ def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- loads ------------------------------------------------------------------------------
-def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, purpose))
+def run_database(spark: SparkSession, purpose: str) -> str:
+    """A new database for one run's tables, below the shared checkpoint folder."""
+    return create_database(spark, f"{purpose}_{uuid.uuid4().hex}", run_folder(spark, purpose))
+
+
+def _loaded(spark: SparkSession, data_dir: str, purpose: str, fixed_width: bool = False) -> str:
+    """The name of a database that all landed files are loaded into."""
+    database = run_database(spark, purpose)
+    load.load_ledger(database, customer_lines(spark, data_dir), payment_lines(spark, data_dir), fixed_width)
+    return database
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "load-ledger")
-    return load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
+    database = run_database(spark, "load_ledger")
+    return load.load_ledger(database, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
 
 
 def write_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "write-customers")
-    load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
-    return store.read(load.CUSTOMERS)
+    return spark.table(f"{_loaded(spark, data_dir, 'write_customers')}.{load.CUSTOMERS}")
 
 
 def write_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "write-payments")
-    load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
-    return store.read(load.PAYMENTS)
+    return spark.table(f"{_loaded(spark, data_dir, 'write_payments')}.{load.PAYMENTS}")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payments twice into one table; the second load replaces the first."""
-    store = _store(spark, "full-refresh")
+    database = run_database(spark, "full_refresh")
     lines = payment_lines(spark, data_dir)
-    load.refresh_payments(store, lines)
-    return load.refresh_payments(store, lines)
+    load.refresh_payments(database, lines)
+    return load.refresh_payments(database, lines)
 
 
 def load_ledger_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "load-fixed-width")
-    load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir), fixed_width_text=True)
-    return store.read(load.CUSTOMERS)
+    return spark.table(f"{_loaded(spark, data_dir, 'load_fixed_width', fixed_width=True)}.{load.CUSTOMERS}")
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files, then publish the financial report from the loaded tables."""
-    store = _store(spark, "load-and-report")
-    load.load_ledger(store, customer_lines(spark, data_dir), payment_lines(spark, data_dir))
-    payments, customers = store.read(load.PAYMENTS), store.read(load.CUSTOMERS)
-    sheets = reports.financial_sheets(payments, customers)
-    report = reports.materialize(spark, reports.financial_report_from_sheets(sheets), f"{store.root}/report")
-    reports.publish_sheets(reports.financial_exports_of_sheets(sheets), f"{store.root}/sheets")
+    database = _loaded(spark, data_dir, "load_and_report")
+    out = run_folder(spark, "load_and_report")
+    sheets = reports.financial_sheets(spark.table(f"{database}.{load.PAYMENTS}"), spark.table(f"{database}.{load.CUSTOMERS}"))
+    report = reports.materialize(spark, reports.financial_report_from_sheets(sheets), f"{out}/report")
+    reports.publish_sheets(reports.financial_exports_of_sheets(sheets), f"{out}/sheets")
     return report

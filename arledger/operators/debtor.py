@@ -65,7 +65,7 @@ def customer_balances(
     return attach_totals(customers, totals, keep=("first_seen",))
 
 
-def _with_date_label(per_date: DataFrame) -> DataFrame:
+def with_date_label(per_date: DataFrame) -> DataFrame:
     return per_date.select(
         "payment_date", display_date("payment_date").alias("date_label"), "owed", "received"
     )
@@ -73,7 +73,7 @@ def _with_date_label(per_date: DataFrame) -> DataFrame:
 
 def daily_ledger(payment_lines: DataFrame) -> DataFrame:
     """Owed and received per payment date of accepted payment files, with a dd/MM/yyyy label."""
-    return _with_date_label(payment_totals(payment_lines, ["payment_date"]))
+    return with_date_label(payment_totals(payment_lines, ["payment_date"]))
 
 
 def ledger_and_customer_totals(payment_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +85,7 @@ def ledger_and_customer_totals(payment_lines: DataFrame) -> tuple[DataFrame, Dat
     scanning the payment lines twice.
     """
     both = payment_totals_sets(payment_lines, [["payment_date"], ["customer_id"]]).checkpoint(eager=True)
-    ledger = _with_date_label(both.where(F.col("key_set") == 0))
+    ledger = with_date_label(both.where(F.col("key_set") == 0))
     per_id = both.where(F.col("key_set") == 1).select("customer_id", "owed", "received")
     return ledger, per_id
 

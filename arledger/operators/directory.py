@@ -11,27 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from arledger.operators.landed import report_customers
 
-_ORDER = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line_id", T.LongType()),
-    ]
-)
-
-DIRECTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("last_key", _ORDER),
-        T.StructField("first_line_id", T.LongType()),
-        T.StructField("first_key", _ORDER),
-    ]
-)
+# Column types of a directory table, as SQL DDL.
+_ORDER_DDL = "STRUCT<file_name: STRING, line_no: INT, line_id: BIGINT>"
+DIRECTORY_DDL = f"id STRING, name STRING, last_key {_ORDER_DDL}, first_line_id BIGINT, first_key {_ORDER_DDL}"
 
 
 def directory_entries(customer_lines: DataFrame) -> DataFrame:
@@ -43,9 +28,13 @@ def directory_entries(customer_lines: DataFrame) -> DataFrame:
 
 def merge_directory(current: DataFrame, entries: DataFrame) -> DataFrame:
     """Merge new entries into a directory: new ids inserted, known ids updated."""
-    cols = [f.name for f in DIRECTORY_SCHEMA.fields]
-    both = current.select(*cols).unionByName(entries.select(*cols))
-    return both.groupBy("id").agg(
+    columns = ["id", "name", "last_key", "first_line_id", "first_key"]
+    return one_entry_per_id(current.select(*columns).unionByName(entries.select(*columns)))
+
+
+def one_entry_per_id(entries: DataFrame) -> DataFrame:
+    """Entries of any number of batches, merged."""
+    return entries.groupBy("id").agg(
         F.max_by("name", "last_key").alias("name"),
         F.max("last_key").alias("last_key"),
         F.min_by("first_line_id", "first_key").alias("first_line_id"),

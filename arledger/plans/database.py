@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arledger.plans import load, reports
 from arledger.sources import jdbc
-from arledger.sources.table_store import TableStore
 
 
 def load_ledger_database(
-    store: TableStore,
     customer_lines: DataFrame,
     payment_lines: DataFrame,
     url: str,
@@ -22,12 +20,11 @@ def load_ledger_database(
 ) -> DataFrame:
     """Validate both inputs, then empty and fill the database's customers and payments tables.
 
-    The per-file verdicts are written to ``store`` first, so both tables are
-    loaded from one decision and nothing is written before validation ends.
+    The per-file verdicts are saved first, so both tables are loaded from one
+    decision and nothing is written before validation ends.
     Returns the per-file report.
     """
-    staged = store.stage("load_verdicts", load.validate(customer_lines, payment_lines))
-    verdicts = store.spark.read.parquet(staged.segment)
+    verdicts = load.validate(customer_lines, payment_lines).checkpoint()
     customers = load.stored_customers(customer_lines, verdicts).drop("line_id")
     payments = load.stored_payments(payment_lines, verdicts).drop("line_id")
     jdbc.replace_ledger_tables(customers, payments, url, properties)

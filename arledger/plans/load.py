@@ -1,16 +1,18 @@
 """Loading landed files into the typed customers and payments tables.
 
 The load validates both inputs first: per file, any malformed line under the
-load rules rejects the whole file.  The per-file verdicts are written once, as
-a table, so both table writes use the same decision and the verdict lineage
-is cut.  Then both tables are replaced in one commit of the table store.
+load rules rejects the whole file.  The per-file verdicts are saved once, so
+both tables follow the same decision and the verdict lineage is cut.  Then both
+tables are written aside, and only when both are complete does each take its
+new contents at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arledger.functions import field
 from arledger.operators.landed import typed_customers, typed_payments
 from arledger.operators.validation import (
     LOAD_RULES,
@@ -18,22 +20,12 @@ from arledger.operators.validation import (
     check_lines,
     file_verdicts,
 )
-from arledger.schemas import (
-    CUSTOMERS_SCHEMA,
-    FILE_REGISTRY_SCHEMA,
-    NAME_WIDTH,
-    PAYMENTS_SCHEMA,
-    PHONE_WIDTH,
-)
-from arledger.sources.table_store import TableStore
-from arledger.functions import field
+from arledger.schemas import CUSTOMERS_DDL, FIXED_WIDTH_CUSTOMERS_DDL, LOADED_FILES_DDL, PAYMENTS_DDL
+from arledger.sources.tables import create_table, replace_table, switch_table, write_aside, write_run
 
 CUSTOMERS = "customers"
 PAYMENTS = "payments"
-FILE_REGISTRY = "load_files"
-
-_CUSTOMER_COLS = [f.name for f in CUSTOMERS_SCHEMA.fields]
-_PAYMENT_COLS = [f.name for f in PAYMENTS_SCHEMA.fields]
+LOADED_FILES = "loaded_files"
 
 
 def validate(customer_lines: DataFrame, payment_lines: DataFrame) -> DataFrame:
@@ -76,17 +68,6 @@ def stored_payments(payment_lines: DataFrame, verdicts: DataFrame | None = None)
     return typed_payments(accepted_lines(checked, verdicts))
 
 
-def fixed_width(customers: DataFrame) -> DataFrame:
-    """Customers with phone and name blank-padded to their column widths."""
-    return customers.select(
-        "id",
-        "extra1",
-        "extra2",
-        F.rpad("phone", PHONE_WIDTH, " ").alias("phone"),
-        F.rpad("name", NAME_WIDTH, " ").alias("name"),
-    )
-
-
 def load_report(verdicts: DataFrame) -> DataFrame:
     """Per file: kind, lines, rows loaded, accepted."""
     return verdicts.select(
@@ -98,38 +79,42 @@ def load_report(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def create_tables(spark: SparkSession, database: str, fixed_width: bool = False) -> None:
+    """Create both typed tables unless they exist; ``fixed_width`` pads phone and name with blanks."""
+    create_table(spark, f"{database}.{CUSTOMERS}", FIXED_WIDTH_CUSTOMERS_DDL if fixed_width else CUSTOMERS_DDL)
+    create_table(spark, f"{database}.{PAYMENTS}", PAYMENTS_DDL)
+
+
+def write_ledger_aside(database: str, customer_lines: DataFrame, payment_lines: DataFrame, verdicts: DataFrame) -> dict[str, str]:
+    """Write the rows of both tables without touching the tables; returns each table's new folder."""
+    return {
+        f"{database}.{CUSTOMERS}": write_aside(stored_customers(customer_lines, verdicts), f"{database}.{CUSTOMERS}"),
+        f"{database}.{PAYMENTS}": write_aside(stored_payments(payment_lines, verdicts), f"{database}.{PAYMENTS}"),
+    }
+
+
 def load_ledger(
-    store: TableStore,
-    customer_lines: DataFrame,
-    payment_lines: DataFrame,
-    fixed_width_text: bool = False,
+    database: str, customer_lines: DataFrame, payment_lines: DataFrame, fixed_width: bool = False
 ) -> DataFrame:
     """Replace both typed tables with the accepted landed files; return per-file verdicts.
 
-    Both inputs are validated before anything is written.  The verdicts are
-    written as a table and read back, the two segments are staged, and one
-    commit publishes both tables, so a stop at any point leaves the previous
-    contents in place and a rerun finishes the load.
+    Each table changes in one step, after both inputs are validated and written.
+    A load that stops leaves every table with its old or its new rows, and a
+    rerun finishes it.
     """
-    staged_verdicts = store.stage("load_verdicts", validate(customer_lines, payment_lines))
-    verdicts = store.spark.read.parquet(staged_verdicts.segment)
-    customers = stored_customers(customer_lines, verdicts).select(*_CUSTOMER_COLS)
-    if fixed_width_text:
-        customers = fixed_width(customers)
-    payments = stored_payments(payment_lines, verdicts).select(*_PAYMENT_COLS)
-    writes = [
-        store.stage(CUSTOMERS, customers, "replace"),
-        store.stage(PAYMENTS, payments, "replace"),
-        staged_verdicts,
-    ]
-    store.commit(writes)
-    return load_report(store.read("load_verdicts"))
-
-
-def refresh_payments(store: TableStore, payment_lines: DataFrame) -> DataFrame:
+    spark = customer_lines.sparkSession
+    create_tables(spark, database, fixed_width)
+    verdicts = validate(customer_lines, payment_lines).checkpoint()
+    for table, folder in write_ledger_aside(database, customer_lines, payment_lines, verdicts).items():
+        switch_table(spark, table, folder)
+    return load_report(verdicts)
+
+
+def refresh_payments(database: str, payment_lines: DataFrame) -> DataFrame:
     """Replace the payments table with the accepted payment files; return the table."""
-    store.replace(PAYMENTS, stored_payments(payment_lines).select(*_PAYMENT_COLS))
-    return store.read(PAYMENTS, PAYMENTS_SCHEMA)
+    create_tables(payment_lines.sparkSession, database)
+    replace_table(stored_payments(payment_lines), f"{database}.{PAYMENTS}")
+    return payment_lines.sparkSession.table(f"{database}.{PAYMENTS}")
 
 
 def file_first_arrival(lines: DataFrame) -> DataFrame:
@@ -137,38 +122,38 @@ def file_first_arrival(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("loaded_at").alias("first_loaded_at"))
 
 
+def create_growing_tables(spark: SparkSession, database: str) -> None:
+    """Create the tables that :func:`load_new_files` adds to, unless they exist."""
+    create_table(spark, f"{database}.{CUSTOMERS}", f"line_id BIGINT, {CUSTOMERS_DDL}", "run STRING")
+    create_table(spark, f"{database}.{PAYMENTS}", f"line_id BIGINT, {PAYMENTS_DDL}", "run STRING")
+    create_table(spark, f"{database}.{LOADED_FILES}", LOADED_FILES_DDL, "run STRING")
+
+
 def load_new_files(
-    store: TableStore,
-    customer_lines: DataFrame,
-    payment_lines: DataFrame,
-    run_token: str | None = None,
-    retry_rejected: bool = False,
+    database: str, customer_lines: DataFrame, payment_lines: DataFrame, run: str, retry_rejected: bool = False
 ) -> DataFrame:
-    """Append the files not handled by an earlier run; return this run's verdicts.
-
-    Files already recorded in the file registry (loaded or rejected) are
-    skipped by name; with ``retry_rejected``, only the loaded ones are, so a
-    rejected file is loaded once it comes back corrected.  Rows keep their ``line_id``; ``store`` should hold only
-    incrementally loaded tables.  The new rows of both
-    tables and the registry entries are published in one commit, so a run
-    stopped midway is simply rerun: nothing of it was visible, and nothing is
-    loaded twice.
+    """Add the files that no earlier run has handled; return this run's verdicts.
+
+    Files recorded as loaded or rejected are skipped by name; with
+    ``retry_rejected`` only the loaded ones are, so a rejected file is loaded
+    once it comes back corrected.  Rows keep their ``line_id``.
+
+    ``run`` names the run, for example by its date.  The record of its files is
+    written last.  A run that stopped before that is repeated under its own name
+    and overwrites what it had added; a run with a record is finished and adds
+    nothing when it is repeated.
     """
-    store.create_if_absent(FILE_REGISTRY, FILE_REGISTRY_SCHEMA)
-    seen = store.read(FILE_REGISTRY)
-    if retry_rejected:
-        seen = seen.where("accepted")
-    seen = seen.select("file_name")
+    spark = customer_lines.sparkSession
+    create_growing_tables(spark, database)
+    record = spark.table(f"{database}.{LOADED_FILES}")
+    own = record.where(F.col("run") == run)
+    if not own.isEmpty():
+        return own.drop("run")
+    seen = record.where("accepted") if retry_rejected else record
     new_customers = customer_lines.join(seen, "file_name", "left_anti")
     new_payments = payment_lines.join(seen, "file_name", "left_anti")
-    staged_verdicts = store.stage("run_verdicts", validate(new_customers, new_payments))
-    verdicts = store.spark.read.parquet(staged_verdicts.segment)
-    customers = stored_customers(new_customers, verdicts)
-    payments = stored_payments(new_payments, verdicts)
-    writes = [
-        store.stage(CUSTOMERS, customers, "append"),
-        store.stage(PAYMENTS, payments, "append"),
-        store.stage(FILE_REGISTRY, verdicts.select("file_name", "kind", "lines", "accepted"), "append"),
-    ]
-    store.commit(writes, token=run_token)
-    return verdicts
+    verdicts = validate(new_customers, new_payments).checkpoint()
+    write_run(stored_customers(new_customers, verdicts), f"{database}.{CUSTOMERS}", run)
+    write_run(stored_payments(new_payments, verdicts), f"{database}.{PAYMENTS}", run)
+    write_run(verdicts, f"{database}.{LOADED_FILES}", run)
+    return verdicts.select("file_name", "kind", "lines", "accepted")

@@ -13,17 +13,6 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Stored customers table (no key: ids may repeat).
-CUSTOMERS_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("extra1", T.LongType()),
-        T.StructField("extra2", T.LongType()),
-        T.StructField("phone", T.StringType()),
-        T.StructField("name", T.StringType()),
-    ]
-)
-
 # Stored payments table (no key: rows may repeat).
 PAYMENTS_SCHEMA = T.StructType(
     [
@@ -35,22 +24,14 @@ PAYMENTS_SCHEMA = T.StructType(
     ]
 )
 
-# Column types of the stored tables, as SQL DDL (create_tables).
+# Column types of the stored tables, as SQL DDL.
 CUSTOMERS_DDL = "id BIGINT, extra1 BIGINT, extra2 BIGINT, phone VARCHAR(24), name VARCHAR(128)"
 PAYMENTS_DDL = (
     "customer_id BIGINT, payment_date DATE, extra BIGINT, amount DECIMAL(18,2), paid BOOLEAN"
 )
 
-# Widths of the blank-padded text columns of the fixed-width variant.
-PHONE_WIDTH = 24
-NAME_WIDTH = 128
+# The variant whose text columns are padded with blanks to their width.
+FIXED_WIDTH_CUSTOMERS_DDL = "id BIGINT, extra1 BIGINT, extra2 BIGINT, phone CHAR(24), name CHAR(128)"
 
 # Files handled by incremental loads: one row per file, loaded or rejected.
-FILE_REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-    ]
-)
+LOADED_FILES_DDL = "file_name STRING, kind STRING, lines BIGINT, accepted BOOLEAN"

@@ -1 +1 @@
-"""Readers for landed lines and stored tables, and the versioned table store."""
+"""Readers for landed lines and stored tables, and writers of typed tables."""

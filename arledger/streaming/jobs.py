@@ -1,47 +1,20 @@
-"""Streaming jobs: start, resume and read them.
-
-All of them keep their progress in a checkpoint folder and their tables in a
-table store, both below the shared checkpoint root, so a restarted query
-resumes where the last committed batch ended and never applies a batch twice.
-"""
+"""Streams that need no whole files: malformed lines, and totals of stored payment rows."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from arledger.functions.measures import TOTAL_TYPE
 from arledger.operators import financial
-from arledger.operators.ordering import number_rows
 from arledger.operators.validation import LOAD_RULES, check_lines, quarantine
-from arledger.plans import reports
-from arledger.sources.table_store import TableStore
-from arledger.streaming import consumers
-from arledger.streaming.gate import FileGate, tag_lines
+from arledger.sources.tables import create_table, write_run
 
+DAILY_SUMMARY = "daily_summary"
+PAYMENTS_PER_CUSTOMER = "payments_per_customer"
 _TRIGGER_ONCE = {"availableNow": True}
-
-
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or _TRIGGER_ONCE)).start()
-
-
-def start_gated(
-    store: TableStore,
-    customer_stream: DataFrame | None,
-    payment_stream: DataFrame | None,
-    gate_consumers: list,
-    checkpoint: str,
-    quiet_seconds: int = 600,
-    trigger: dict | None = None,
-    on_commit=None,
-) -> tuple[StreamingQuery, FileGate]:
-    """Start a stream of landed lines through a file gate with the given consumers."""
-    gate = FileGate(store, gate_consumers, quiet_seconds, on_commit)
-    return _start(tag_lines(customer_stream, payment_stream), gate, checkpoint, trigger), gate
+_TOTALS_DDL = "owed DECIMAL(28,2), received DECIMAL(28,2)"
 
 
 def start_quarantine(
@@ -71,78 +44,45 @@ def start_quarantine(
     return writer.trigger(**(trigger or _TRIGGER_ONCE)).start()
 
 
-def start_daily_summary(
-    store: TableStore, payment_rows: DataFrame, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep the per-date summary of appended payment rows in table 'daily_summary'.
+def _start_totals(totals: DataFrame, table: str, key: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write the totals that each batch changed.
 
-    A streaming aggregation holds one state row per date (no watermark, so a
-    late-dated row still updates its date); each batch's complete result
-    replaces the table, tagged with the batch id.
+    The stream's state holds one row per key.  There is no watermark, so a row
+    with an old date still counts.
     """
-    summary = financial.daily_summary(payment_rows)
+    create_table(totals.sparkSession, table, f"{key}, {_TOTALS_DDL}", "batch BIGINT")
+    stream = totals.writeStream.outputMode("update").foreachBatch(lambda changed, batch: write_run(changed, table, batch))
+    return stream.option("checkpointLocation", checkpoint).trigger(**(trigger or _TRIGGER_ONCE)).start()
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace("daily_summary", batch, token=f"summary-{batch_id}")
 
-    stream = summary.writeStream.outputMode("complete").foreachBatch(publish)
-    stream = stream.option("checkpointLocation", checkpoint)
-    return stream.trigger(**(trigger or _TRIGGER_ONCE)).start()
+def _latest(totals: DataFrame, key: str) -> DataFrame:
+    latest = totals.groupBy(key).agg(F.max_by(F.struct("owed", "received"), "batch").alias("latest"))
+    return latest.select(key, "latest.*")
 
 
-def start_summary_by_name(
-    store: TableStore,
-    payment_rows: DataFrame,
-    customers: DataFrame,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep owed and received per customer name in table 'summary_by_name'.
-
-    The stream aggregates per customer id (combined on each task before the
-    shuffle, so a hot customer costs no more than a cold one); each batch then
-    joins the per-id totals to the stored customers and groups by name.
-    """
-    per_id = financial.totals_per_customer(payment_rows)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        by_name = _names_from_totals(batch, customers)
-        store.replace("summary_by_name", by_name, token=f"names-{batch_id}")
-
-    stream = per_id.writeStream.outputMode("complete").foreachBatch(publish)
-    stream = stream.option("checkpointLocation", checkpoint)
-    return stream.trigger(**(trigger or _TRIGGER_ONCE)).start()
-
-
-def _names_from_totals(per_id: DataFrame, customers: DataFrame) -> DataFrame:
-    pairs = (
-        customers.select("id", "name")
-        .where(F.col("name").isNotNull())
-        .join(per_id.where(F.col("customer_id").isNotNull()), F.col("id") == F.col("customer_id"))
-    )
-    return pairs.groupBy("name").agg(
-        F.sum("owed").cast("decimal(28,2)").alias("owed"),
-        F.sum("received").cast("decimal(28,2)").alias("received"),
-    )
+def start_daily_summary(payment_rows: DataFrame, database: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep owed and received per date of appended payment rows up to date."""
+    summary = financial.daily_summary(payment_rows)
+    return _start_totals(summary, f"{database}.{DAILY_SUMMARY}", "payment_date DATE", checkpoint, trigger)
 
 
-def _numbered_debtor_sheets(store: TableStore) -> dict[str, DataFrame]:
-    return {
-        "dates": number_rows(consumers.read_daily_ledger(store), ["payment_date"]),
-        "debtors": number_rows(consumers.read_customer_balances(store), ["first_seen"]),
-    }
+def read_daily_summary(spark: SparkSession, database: str) -> DataFrame:
+    """The summary per date as of the last batch."""
+    return _latest(spark.table(f"{database}.{DAILY_SUMMARY}"), "payment_date")
 
 
-def debtor_report_sheets(store: TableStore) -> DataFrame:
-    """Both debtor sheets from the gate's running tables, numbered in report order."""
-    return reports.debtor_report_from_sheets(_numbered_debtor_sheets(store))
+def start_summary_by_name(payment_rows: DataFrame, database: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep owed and received per customer id of appended payment rows up to date.
 
+    Rows are added up on each task before the shuffle, so a customer with very
+    many payments costs no more than another.
+    """
+    per_id = financial.totals_per_customer(payment_rows)
+    return _start_totals(per_id, f"{database}.{PAYMENTS_PER_CUSTOMER}", "customer_id BIGINT", checkpoint, trigger)
 
-def publish_debtor_report(store: TableStore, token: str) -> None:
-    """Republish both debtor sheets (CSV with headers, report order) after a commit.
 
-    Each publication has a folder of its own, so one that a crash cut short is
-    never taken for a whole one; the folder's name begins with the commit's token.
-    """
-    sheets = reports.debtor_exports_of_sheets(_numbered_debtor_sheets(store))
-    reports.publish_sheets(sheets, f"{store.root}/published/{token}-{uuid.uuid4().hex}")
+def read_summary_by_name(spark: SparkSession, database: str, customers: DataFrame) -> DataFrame:
+    """Owed and received per customer name as of the last batch."""
+    per_id = _latest(spark.table(f"{database}.{PAYMENTS_PER_CUSTOMER}"), "customer_id")
+    named = customers.select("id", "name").where("name IS NOT NULL").join(per_id, F.col("id") == F.col("customer_id"))
+    return named.groupBy("name").agg(*[F.sum(measure).cast(TOTAL_TYPE).alias(measure) for measure in ("owed", "received")])

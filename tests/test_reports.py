@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from arledger.operators import debtor, financial
 from arledger.operators.landed import payment_facts, read_customers, report_customers
 from arledger.plans import load, reports
-from arledger.sources.table_store import TableStore
+from arledger.sources.tables import create_database
 from tests.helpers import line_frame
 
 D = Decimal
@@ -105,15 +105,15 @@ def test_debtor_report_balances_in_first_seen_order(spark, ledger):
 
 def test_load_then_financial_report_merges_names_and_counts_duplicates(spark, ledger, tmp_path):
     c_lines, p_lines = ledger
-    store = TableStore(spark, str(tmp_path / "store"))
-    verdicts = load.load_ledger(store, c_lines, p_lines)
+    database = create_database(spark, "load_then_report", str(tmp_path / "tables"))
+    verdicts = load.load_ledger(database, c_lines, p_lines)
     assert sorted(rows(verdicts, "file_name", "accepted", "loaded_rows")) == [
         ("inbox/c.txt", True, 5),
         ("inbox/p.txt", True, 5),
     ]
-    customers = store.read(load.CUSTOMERS)
+    customers = spark.table(f"{database}.{load.CUSTOMERS}")
     assert (1, 0, -1, "12", "Ana") in rows(customers, "id", "extra1", "extra2", "phone", "name")
-    by_name = reports.financial_sheets(store.read(load.PAYMENTS), customers)["by_name"]
+    by_name = reports.financial_sheets(spark.table(f"{database}.{load.PAYMENTS}"), customers)["by_name"]
     got = rows(by_name.orderBy("row_no"), "name", "owed", "received")
     assert got == [("Ana", D("5.50"), D("17.00")), ("Beatriz", D("20.00"), D("0.00")), ("Bia", D("20.00"), D("0.00"))]
 

@@ -4,7 +4,7 @@ from arledger import jobs
 from arledger.operators.statements import customer_statements, debt_ranking, repeated_payments
 from arledger.plans.load import CUSTOMERS, PAYMENTS, load_new_files
 from arledger.plans.reports import reconcile_report_sheets, reconcile_reports
-from arledger.sources.table_store import TableStore
+from arledger.sources.tables import create_database
 from tests.helpers import d, line_frame
 
 JAN, FEB = datetime.date(2015, 1, 1), datetime.date(2015, 2, 1)
@@ -59,14 +59,15 @@ def test_daily_totals_are_balances_and_orphans(spark):
 
 
 def test_rejected_files_load_once_they_are_corrected(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+    database = create_database(spark, "corrected_files", str(tmp_path / "tables"))
     customers = line_frame(spark, {"c.txt": ["1;;;;Ana"]})
     good, bad, corrected = ["1;01012015;1;5;f"], ["2;01012015;1;5;f", "x"], ["2;01012015;1;5;f"]
-    load_new_files(store, customers, line_frame(spark, {"good.txt": good, "bad.txt": bad}))
-    for _ in range(2):
-        load_new_files(store, customers, line_frame(spark, {"good.txt": good, "bad.txt": corrected}), retry_rejected=True)
-    assert sorted(r["customer_id"] for r in store.read(PAYMENTS).collect()) == [1, 2]
-    assert store.read(CUSTOMERS).count() == 1
+    load_new_files(database, customers, line_frame(spark, {"good.txt": good, "bad.txt": bad}), "first")
+    for run in ("second", "third"):
+        again = line_frame(spark, {"good.txt": good, "bad.txt": corrected})
+        load_new_files(database, customers, again, run, retry_rejected=True)
+    assert sorted(r["customer_id"] for r in spark.table(f"{database}.{PAYMENTS}").collect()) == [1, 2]
+    assert spark.table(f"{database}.{CUSTOMERS}").count() == 1
 
 
 def test_debtor_report_of_text_files(spark, tmp_path):

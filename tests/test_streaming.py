@@ -1,26 +1,35 @@
-"""The file gate and the streaming jobs, on small landed files."""
+"""Streams of landed files and of payment rows, on small inputs."""
 
 import datetime
+import uuid
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
-from arledger.operators import debtor
-from arledger.schemas import LINE_SCHEMA
-from arledger.sources.table_store import TableStore
-from arledger.streaming import consumers
+from arledger.plans import load, reports
+from arledger.schemas import LINE_SCHEMA, PAYMENTS_SCHEMA
+from arledger.sources.tables import create_database
+from arledger.streaming import file_jobs, files
 from arledger.streaming import jobs as streams
-from arledger.streaming.gate import FileGate
-from tests.helpers import line_rows
+from tests.helpers import BASE_TIME, line_rows
 
 D = Decimal
 
 
-def tagged(spark, rows, kind):
-    return spark.createDataFrame(rows, LINE_SCHEMA).withColumn("kind", F.lit(kind))
+@pytest.fixture()
+def database(spark, tmp_path):
+    return create_database(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "tables"))
 
 
-def test_gate_holds_a_file_until_complete_and_ignores_replays(spark, tmp_path):
+def land(spark, folder, rows):
+    spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(str(folder))
+
+
+def names(spark, database):
+    return sorted(row["file_name"] for row in spark.table(f"{database}.{files.COMPLETE_FILES}").collect())
+
+
+def test_a_file_waits_until_it_is_complete(spark, tmp_path, database):
     rows = line_rows(
         {
             "p1.txt": ["1;01022015;1;2.00;t;", "1;02022015;1;3.00;f;"],
@@ -28,57 +37,61 @@ def test_gate_holds_a_file_until_complete_and_ignores_replays(spark, tmp_path):
             "p3.txt": ["3;03022015;1;7.00;t"],
         }
     )
-    store = TableStore(spark, str(tmp_path / "gate"))
-    gate = FileGate(store, [consumers.daily_totals], quiet_seconds=600)
-    # First batch: only the first line of p1 has landed.
-    gate(tagged(spark, rows[:1], "payments"), 0)
-    assert consumers.read_daily_ledger(store).count() == 0
-    # Second batch completes p1 and p2; p3 lands an hour after them.
-    gate(tagged(spark, rows[1:], "payments"), 1)
-    gate(tagged(spark, rows[1:], "payments"), 1)
-    ledger = {r["date_label"]: (r["owed"], r["received"]) for r in consumers.read_daily_ledger(store).collect()}
-    assert ledger == {"01/02/2015": (D("0.00"), D("2.00")), "02/02/2015": (D("3.00"), D("0.00"))}
-    gate.flush()
-    ledger = {r["date_label"]: (r["owed"], r["received"]) for r in consumers.read_daily_ledger(store).collect()}
-    assert ledger["03/02/2015"] == (D("0.00"), D("7.00"))
-    assert sorted(r["file_name"] for r in gate.decided_files().collect()) == ["p1.txt", "p2.txt", "p3.txt"]
-
-
-def test_stream_restart_gives_the_batch_result(spark, tmp_path):
-    files = {
-        f"inbox/{i:02d}_payments.txt": [f"{i % 3};{(i % 27) + 1}022015;{i};{i}.25;{'t' if i % 2 else 'f'};" for _ in range(3)]
-        for i in range(12)
-    }
-    files["inbox/99_payments.txt"] = ["5;01022015;1;1,5;t;"]  # a malformed amount rejects this file
-    rows = line_rows(files)
-    lines = spark.createDataFrame(rows, LINE_SCHEMA)
-    landing = str(tmp_path / "landing")
-    store = TableStore(spark, str(tmp_path / "store"))
-    half = len(rows) // 2
-    gate = None
-    for part, chunk in enumerate([rows[:half], rows[half:]]):
-        spark.createDataFrame(chunk, LINE_SCHEMA).write.parquet(f"{landing}/arrival-{part}")
-        source = spark.readStream.schema(LINE_SCHEMA).parquet(f"{landing}/arrival-*")
-        query, gate = streams.start_gated(
-            store, None, source, [consumers.daily_totals], checkpoint=str(tmp_path / "ckpt")
-        )
-        query.awaitTermination()
-    gate.flush()
-    expected = debtor.daily_ledger(lines)
-    got = consumers.read_daily_ledger(store)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-
-
-def test_daily_summary_stream_counts_late_rows(spark, tmp_path):
-    schema = "customer_id bigint, payment_date date, extra bigint, amount decimal(18,2), paid boolean"
+    landing = {"payments": str(tmp_path / "payments")}
+    file_jobs.create_tables(spark, database)
+
+    def run(*arrived):
+        land(spark, landing["payments"], arrived)
+        work = [file_jobs.daily_totals, file_jobs.load_tables]
+        files.start_file_jobs(spark, landing, database, work, str(tmp_path / "checkpoint")).awaitTermination()
+        return {r["date_label"]: (r["owed"], r["received"]) for r in file_jobs.read_daily_ledger(spark, database).collect()}
+
+    assert run(rows[0]) == {}
+    first = {"01/02/2015": (D("0.00"), D("2.00")), "02/02/2015": (D("3.00"), D("0.00"))}
+    assert run(*rows[1:]) == first
+    assert names(spark, database) == ["p1.txt", "p2.txt"]
+    files.heartbeat(spark, BASE_TIME + datetime.timedelta(days=1)).write.mode("append").parquet(landing["payments"])
+    assert run() == first | {"03/02/2015": (D("0.00"), D("7.00"))}
+    assert names(spark, database) == ["p1.txt", "p2.txt", "p3.txt"]
+    assert sorted(r["line_id"] for r in spark.table(f"{database}.{load.PAYMENTS}").collect()) == [1, 2, 5]
+
+
+def test_both_kinds_give_the_batch_report(spark, tmp_path, database):
+    # Customer 2 lands after its payments; the second payment file holds a malformed amount.
+    customers = line_rows({"c1.txt": ["1;;;;Ana"], "c2.txt": ["2;;;;Bea", "1;;;;Anna"]}, minutes_apart=600)
+    payments = line_rows({f"p{i}.txt": [f"{i % 3};0{i + 1}022015;1;{'x' if i == 1 else i}.50;f"] for i in range(5)}, 100)
+    landing = {"customers": str(tmp_path / "customers"), "payments": str(tmp_path / "payments")}
+    file_jobs.create_tables(spark, database)
+    work = [file_jobs.daily_totals, file_jobs.customer_totals, file_jobs.publish_debtor_report(str(tmp_path / "sheets"))]
+    beat = files.heartbeat(spark, BASE_TIME + datetime.timedelta(days=2)).collect()
+    for some_customers, some_payments in ((customers[:1], payments[:2]), (customers[1:] + beat, payments[2:] + beat)):
+        land(spark, landing["customers"], some_customers)
+        land(spark, landing["payments"], some_payments)
+        files.start_file_jobs(spark, landing, database, work, str(tmp_path / "checkpoint")).awaitTermination()
+    wanted = reports.debtor_sheets(spark.createDataFrame(customers, LINE_SCHEMA), spark.createDataFrame(payments, LINE_SCHEMA))
+    found = file_jobs.read_debtor_report(spark, database)
+    assert sorted(map(str, found.collect())) == sorted(map(str, reports.debtor_report_from_sheets(wanted).collect()))
+    assert found.where("name = 'Anna'").count() == 1
+    assert len(list((tmp_path / "sheets").iterdir())) >= 1
+
+
+def test_a_repeated_batch_replaces_its_totals(spark, database):
+    lines = spark.createDataFrame(line_rows({"p.txt": ["1;01022015;1;2.00;t"]}), LINE_SCHEMA)
+    none = lines.limit(0)
+    file_jobs.create_tables(spark, database)
+    for batch in (4, 4, 5):
+        file_jobs.daily_totals(database, batch, none, lines)
+    assert file_jobs.read_daily_ledger(spark, database).first()["received"] == D("4.00")
+
+
+def test_daily_summary_stream_counts_late_rows(spark, tmp_path, database):
     early = [(1, datetime.date(2015, 3, 1), 0, D("1.00"), True)]
     late = [(2, datetime.date(2013, 1, 1), 0, D("2.00"), False), (2, datetime.date(2015, 3, 1), 0, D("4.00"), False)]
-    store = TableStore(spark, str(tmp_path / "store"))
-    for part, chunk in enumerate([early, late]):
-        spark.createDataFrame(chunk, schema).write.parquet(str(tmp_path / f"in/arrival-{part}"))
-        source = spark.readStream.schema(schema).parquet(str(tmp_path / "in/arrival-*"))
-        streams.start_daily_summary(store, source, str(tmp_path / "ckpt")).awaitTermination()
-    got = {r["payment_date"]: (r["owed"], r["received"]) for r in store.read("daily_summary").collect()}
+    for rows in (early, late):
+        spark.createDataFrame(rows, PAYMENTS_SCHEMA).write.mode("append").parquet(str(tmp_path / "in"))
+        source = spark.readStream.schema(PAYMENTS_SCHEMA).parquet(str(tmp_path / "in"))
+        streams.start_daily_summary(source, database, str(tmp_path / "ckpt")).awaitTermination()
+    got = {r["payment_date"]: (r["owed"], r["received"]) for r in streams.read_daily_summary(spark, database).collect()}
     assert got == {
         datetime.date(2015, 3, 1): (D("4.00"), D("1.00")),
         datetime.date(2013, 1, 1): (D("2.00"), D("0.00")),
