@@ -47,8 +47,9 @@ def customer_aging(payments: DataFrame, customers: DataFrame, as_of: datetime.da
 
 
 def late_payment_lines(payment_lines: DataFrame, max_days: int) -> DataFrame:
-    """Accepted payment lines dated more than ``max_days`` before their file landed."""
-    landed = payment_lines.groupBy("file_name").agg(F.to_date(F.min("loaded_at")).alias("landed_on"))
+    """Accepted payment lines dated more than ``max_days`` before their file landed, by the UTC date."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.min("loaded_at")) / 86400).cast("int"))
+    landed = payment_lines.groupBy("file_name").agg(utc_day.alias("landed_on"))
     facts = payment_facts(payment_lines, keep=("file_name", "line_no")).join(landed, "file_name")
     late = facts.withColumn("days_late", F.datediff("landed_on", "payment_date")).where(F.col("days_late") > max_days)
     return late.select(

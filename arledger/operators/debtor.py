@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from arledger.functions import display_date
 from arledger.operators.landed import payment_totals, payment_totals_sets
-from arledger.functions.measures import TOTAL_TYPE, zero
+from arledger.functions.measures import zero
 from arledger.operators.validation import line_order_key
 
 
-
 def customer_directory(customers: DataFrame) -> DataFrame:
     """Every landed customer id with its name and two zero balances.
 

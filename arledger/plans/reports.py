@@ -182,8 +182,9 @@ def publish_debtor_report(customer_lines: DataFrame, payment_lines: DataFrame, o
     return report
 
 
-# Names keep their outer blanks, and quotes are doubled as CSV readers expect.
+# Names keep their outer blanks and their line breaks, and quotes are doubled as CSV readers expect.
 SHEET_OPTIONS = {
+    "multiLine": "true",
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',

@@ -25,7 +25,8 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
     """Raw landed text files as a line table.
 
     Each physical line becomes a row (blank lines included); no header, no
-    quoting.  ``file_name`` is the file path, ``line_no`` the 1-based line
+    quoting.  ``file_name`` is the file's path, with its characters as they are
+    on storage, ``line_no`` the 1-based line
     number inside the file, ``loaded_at`` the file's modification time and
     ``line_id`` a unique id that grows with the line's position in its file.
 
@@ -45,9 +46,11 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
     text = F.col("value")
     if encoding.upper() not in ("UTF-8", "UTF8"):
         text = F.decode(F.col("value").cast("binary"), encoding)
+    # The path comes percent-encoded, which would sort '/' before '-'.  A plus sign stands for itself in it.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     positioned = raw.select(
         text.alias("line"),
-        F.col("_metadata.file_path").alias("file_name"),
+        path.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__seq"),

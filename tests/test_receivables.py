@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from arledger.functions.parsing import parse_amount, parse_int64
 from arledger.operators.aging import customer_aging, late_payment_lines, monthly_ledger
 from arledger.operators.financial import enrich_payments
-from arledger.plans.reports import SHEET_OPTIONS, publish_sheets
+from arledger.plans.reports import SHEET_OPTIONS, publish_sheets, read_back_sheets
 from tests.helpers import d, line_frame
 
 DAY = datetime.date(2015, 12, 31)
@@ -22,10 +22,11 @@ def test_numbers_end_where_the_text_ends(spark):
 
 
 def test_published_names_are_unchanged(spark, tmp_path):
-    names = ["Ana", "Ana ", " Ana", 'An "a" b', "An,a"]
+    names = ["Ana", "Ana ", " Ana", 'An "a" b', "An,a", "An\ra", "An\na", "An\r\na", "An\\a", 'An\\"', '"\n', "An\\"]
     sheet = spark.createDataFrame([(n, 1) for n in names], "name string, n int")
     paths = publish_sheets({"sheet": sheet}, str(tmp_path))
     assert sorted(r["name"] for r in spark.read.options(**SHEET_OPTIONS).csv(paths["sheet"]).collect()) == sorted(names)
+    assert tuple(read_back_sheets(spark, paths).first()) == ("sheet", "name,n", len(names))
 
 
 def test_aging_by_days(spark):
@@ -44,7 +45,13 @@ def test_months_and_late_lines(spark):
     lines = line_frame(spark, {"a.txt": ["1;30012015;1;2.00;t", "1;29012015;1;3.00;f"], "b.txt": ["1;01012015;1;x;f"]})
     months = {r["month"]: (r["owed"], r["received"]) for r in monthly_ledger(lines).collect()}
     assert months == {datetime.date(2015, 1, 1): (d("3.00"), d("2.00"))}
-    assert [(r["line_no"], r["days_late"]) for r in late_payment_lines(lines, 30).collect()] == [(2, 31)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "Pacific/Kiritimati", "Pacific/Midway"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert [(r["line_no"], r["days_late"]) for r in late_payment_lines(lines, 30).collect()] == [(2, 31)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_every_payment_stays_when_customers_join(spark):
