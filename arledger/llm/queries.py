@@ -60,7 +60,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base rule and classifier verdict of every document."""
     documents = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").where("quality IS NOT NULL").select("doc_id", "quality")
-    model = train_quality_model(documents.select("doc_id", "text").join(class_sample(labels, "quality", 1500), "doc_id"))
+    # The sample has about 1500 labels of either kind, however many there are.
+    labelled = documents.select("doc_id", "text").join(F.broadcast(class_sample(labels, "quality", 1500)), "doc_id")
+    model = train_quality_model(saved(labelled))
     judged = judge_documents(documents.select("doc_id", "text"), model)
     return judged.select("doc_id", "quality.*", "base_failed", "kept")
 

@@ -79,7 +79,12 @@ def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -
     bases = [word[:-1] if end else word for word, end in zip(words, ends)]
     fresh = list({base for base in bases if base not in known})
     found = {}
-    for some in (fresh[i : i + ENCODED_AT_ONCE] for i in range(0, len(fresh), ENCODED_AT_ONCE)):
+    # The steps before the model do nothing to ASCII letters but lower their case.
+    letters = [word for word in fresh if word.isascii() and word.isalpha()]
+    for word in letters:
+        found[word] = np.array([token.id for token in tokenizer.model.tokenize(word.lower())], np.uint32).tobytes()
+    others = [word for word in fresh if word not in found]
+    for some in (others[i : i + ENCODED_AT_ONCE] for i in range(0, len(others), ENCODED_AT_ONCE)):
         for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
             found[word] = np.array(encoding.ids, np.uint32).tobytes()
     ids = [(known.get(base) or found.get(base, b"")) + marks.get(end, b"") for base, end in zip(bases, ends)]
