@@ -94,12 +94,13 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], edit_share: float, least_chars: int):
         self.nodes: list[Node] = []
         self.texts: list[tuple[int, str]] = []
+        self.least_chars = least_chars
         pieces: dict[str, list[int]] = {}
         for item_id, text in items:
             text = plain(text)
-            if len(text) >= least_chars:
+            if text:
                 self.texts.append((item_id, text))
-                edits = int(len(text) * edit_share)
+                edits = int(len(text) * edit_share) if len(text) >= least_chars else 0
                 cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
                 self._split(len(self.texts) - 1, text, cuts, -1, pieces)
         self.automaton = ahocorasick.Automaton()
@@ -126,7 +127,10 @@ class ItemIndex:
         found: dict[int, tuple[int, int]] = {}
         seen: set[tuple[int, int]] = set()
         for last, (length, leaves) in self.automaton.iter(text):
+            inside_word = text[last + 1 : last + 2].strip() or text[max(0, last - length) : last + 1 - length].strip()
             for leaf in leaves:
+                if inside_word and len(self.texts[self.nodes[leaf].item][1]) < self.least_chars:
+                    continue
                 # Where the item would begin without edits.
                 origin = last + 1 - length - self.nodes[leaf].start
                 node, edits, end = leaf, 0, last + 1
@@ -173,8 +177,8 @@ def leaks_in(text: Column, items: list[tuple[int, str]], edit_share: float = 0.1
 
     ``start`` and ``stop`` are character places in the whole text.  Case and
     everything between words are the same to the comparison.  Items of fewer than
-    ``least_chars`` characters are too common to prove a leak and are not
-    searched.  A null or empty text holds no item.
+    ``least_chars`` characters count only where all their words stand unchanged.
+    Items without letters and digits say nothing.  A null or empty text holds no item.
     """
     built: list[ItemIndex] = []
 

@@ -13,11 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.llm.frames import saved
-from arledger.llm.tokens import encoded
+from arledger.llm.tokens import ended_ids, id_type
+
+#: Lengths whose costs are worked out at once; this bounds the memory at long contexts.
+ROWS = 256
 
 
 def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -34,10 +38,13 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
     cuts = []
     for _ in range(buckets - 1):
         # best[i]: least padded tokens up to length i; the last bucket begins after length j.
-        cost = best[None, :] + lengths[:, None] * (rows[1:, None] - rows[None, 1:])
-        cost[np.triu_indices(n)] = np.inf
-        cut = cost.argmin(axis=1)
-        shared = cost[np.arange(n), cut]
+        cut, shared = np.zeros(n, np.int64), np.full(n, np.inf)
+        for start in range(1, n, ROWS):
+            some = np.arange(start, min(n, start + ROWS))
+            cost = best[None, : some[-1]] + lengths[some, None] * (rows[some + 1, None] - rows[None, 1 : some[-1] + 1])
+            cost[np.arange(some[-1])[None, :] >= some[:, None]] = np.inf
+            cut[some] = cost.argmin(axis=1)
+            shared[some] = cost.min(axis=1)
         cuts.append(np.where(shared < best, cut, -1))
         best = np.minimum(shared, best)
     found, i = [], n - 1
@@ -48,42 +55,64 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
     return sorted({*found, int(lengths[i])})
 
 
-def token_lengths(documents: DataFrame, tokenizer: str, id_column: str, text_column: str) -> DataFrame:
-    """Tokens of every document and its end mark: ``doc_id, n_tokens``."""
+def _token_ids(documents: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
+    """The ids of every document and its end mark, in as few bytes as hold them: ``doc_id, ids``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [np.zeros(0, np.int64), *(counts + 1 for counts, _ in encoded(tokenizer, batch.column(1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(counts))], ["doc_id", "n_tokens"])
+            done = 0
+            for ids in ended_ids(tokenizer, batch.column(1), end_id):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[done : done + len(ids)], ids], ["doc_id", "ids"])
+                done += len(ids)
 
     kind = documents.schema[id_column].dataType.simpleString()
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(count, f"doc_id {kind}, n_tokens long")
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids binary")
+
+
+def _numbers(ids: Column, size: np.dtype) -> Column:
+    """Ids in bytes as an array of numbers."""
+
+    @F.arrow_udf("array<int>")
+    def read(parts: pa.Array) -> pa.Array:
+        ends = np.append(0, np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False) // size.itemsize))
+        numbers = np.frombuffer(b"".join(part.as_py() for part in parts), size)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers.astype(np.int32)))
+
+    return read(ids)
 
 
 def pack_documents(
     documents: DataFrame,
     tokenizer: str,
+    end_id: int = 2,
     context: int = 2048,
     buckets: int = 16,
     batch_tokens: int = 65536,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """A row per sequence, saying where it lies in its document and in its batch.
+    """A row per sequence: its tokens, and where it lies in its document and in its batch.
 
     Returns ``doc_id, start, n_tokens`` (the tokens of the document that the
-    sequence covers), ``padded_length``, ``batch`` and ``position``.  Together the
-    sequences cover every token once.  A null or blank text is one sequence
+    sequence covers), ``padded_length``, ``batch``, ``position`` and ``tokens``, the
+    ids without padding.  Each document ends with ``end_id``.  Together the
+    sequences hold every token once.  A null or blank text is one sequence
     that holds only the end mark; a repeated row is packed each time; other
     columns aren't read; an empty table gives an empty result.
     """
     if batch_tokens < context:
         raise ValueError("a batch must have room for one sequence of full length")
-    lengths = saved(token_lengths(documents, tokenizer, id_column, text_column))
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(context).cast("long")))
-    pieces = lengths.select("doc_id", F.col("n_tokens").alias("all"), starts.alias("start")).select(
-        "doc_id", "start", F.least(F.col("all") - F.col("start"), F.lit(context)).alias("n_tokens")
+    size = id_type(tokenizer, end_id)
+    encoded_texts = saved(_token_ids(documents, tokenizer, end_id, id_column, text_column))
+    count = F.floor(F.octet_length("ids") / size.itemsize)
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), count - 1, F.lit(context).cast("long")))
+    first_byte, most_bytes = (F.col("start") * size.itemsize + 1).cast("int"), F.lit(context * size.itemsize)
+    pieces = encoded_texts.select("doc_id", count.alias("all"), "ids", starts.alias("start")).select(
+        "doc_id",
+        "start",
+        F.least(F.col("all") - F.col("start"), F.lit(context)).alias("n_tokens"),
+        F.substring("ids", first_byte, most_bytes).alias("ids"),
     )
     # At most a row per length up to the context.
     histogram = pieces.groupBy("n_tokens").count().toPandas().sort_values("n_tokens")
@@ -116,4 +145,5 @@ def pack_documents(
         "padded_length",
         (F.col("first_batch") + F.floor(index / capacity)).alias("batch"),
         (index % capacity).cast("int").alias("position"),
+        _numbers(F.col("ids"), size).alias("tokens"),
     )

@@ -13,6 +13,8 @@ INLINE = frozenset(
 )
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+#: What a head may hold.  Anything else ends a head that was never closed.
+IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An element of this kind ends an open one of the same row.
@@ -54,8 +56,8 @@ class _Reader(HTMLParser):
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" and self.hidden:  # a head that was never closed
-            self._close("head")
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE and not self.hidden:
@@ -80,6 +82,10 @@ class _Reader(HTMLParser):
             self.end_block()
         self._close(tag)
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self._close("head")
+
     def _close(self, tag: str, within: frozenset[str] | set[str] = frozenset()) -> None:
         """Close the innermost ``tag`` and all inside it, unless an element of ``within`` lies between."""
         for at in reversed(range(len(self.open))):
@@ -93,6 +99,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             self.link_chars += len(data) * (self.links > 0)

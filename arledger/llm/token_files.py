@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arledger.llm.tokens import encoded, id_type
+from arledger.llm.tokens import ended_ids, id_type
 
 #: A block is closed once it holds so many tokens; a document is never cut.
 BLOCK_TOKENS = 1 << 20
@@ -71,17 +71,9 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for counts, ids in encoded(tokenizer, batch.column(1)):
-                ends = np.cumsum(counts + 1)
-                whole = np.full(ends[-1], end_id, kind)
-                inside = np.ones(len(whole), bool)
-                inside[ends - 1] = False
-                whole[inside] = ids
-                values = pa.Array.from_buffers(
-                    pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends * kind.itemsize).astype(np.int32)), pa.py_buffer(whole)]
-                )
-                yield pa.RecordBatch.from_arrays([batch.column(0)[done : done + len(ends)], values], ["id", "ids"])
-                done += len(ends)
+            for ids in ended_ids(tokenizer, batch.column(1), end_id):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[done : done + len(ids)], ids], ["id", "ids"])
+                done += len(ids)
 
     encoded_path = f"{folder}/unsorted"
     documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(

@@ -72,6 +72,19 @@ def encoded(content: str, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.diff(ends[offsets - offsets[0]]).astype(np.int64), ids
 
 
+def ended_ids(content: str, texts: pa.Array, end_id: int) -> Iterator[pa.Array]:
+    """For slices of the texts in order: the ids of each text and the end mark, in bytes of :func:`id_type`."""
+    kind = id_type(content, end_id)
+    for counts, ids in encoded(content, texts):
+        ends = np.cumsum(counts + 1)
+        whole = np.full(ends[-1], end_id, kind)
+        inside = np.ones(len(whole), bool)
+        inside[ends - 1] = False
+        whole[inside] = ids
+        borders = pa.py_buffer(np.append(0, ends * kind.itemsize).astype(np.int32))
+        yield pa.Array.from_buffers(pa.binary(), len(ends), [None, borders, pa.py_buffer(whole)])
+
+
 def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
     """Ids of each word.  A full stop or comma after an ASCII letter is a token of its own; others can join the letter's."""
     marks = {mark: np.array(tokenizer.encode(mark, add_special_tokens=False).ids, np.uint32).tobytes() for mark in (".", ",")}

@@ -115,11 +115,25 @@ def test_batches_hold_every_token_once(odd_documents, tokenizer):
         assert len(inside) * inside[0]["padded_length"] <= 256
         assert all(0 < r["n_tokens"] <= r["padded_length"] for r in inside)
     library = Tokenizer.from_str(tokenizer)
-    wanted = sum(len(library.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in odd_documents.collect())
-    assert sum(r["n_tokens"] for r in rows) == wanted
+    assert all(len(r["tokens"]) == r["n_tokens"] for r in rows)
+    # Put together again, the sequences are the documents.  Rows alike in id and text are packed each time.
+    found = {}
+    for r in sorted(rows, key=lambda r: r["start"]):
+        found.setdefault(r["doc_id"], {}).setdefault(r["start"], []).append(r["tokens"])
+    for doc in odd_documents.select("doc_id", "text").distinct().collect():
+        ids = [x for same in found[doc["doc_id"]].values() for x in same[0]]
+        assert ids == library.encode(doc["text"] or "", add_special_tokens=False).ids + [2]
+    assert sum(r["start"] == 0 for r in rows) == odd_documents.count()
     assert pack_documents(odd_documents.limit(0), tokenizer).count() == 0
 
 
+def test_long_contexts_are_cut_as_short_ones():
+    lengths, counts = np.arange(1, 1400), np.random.default_rng(1).integers(1, 50, 1399)
+    found = bucket_lengths(lengths, counts, 2)
+    padded = [(counts[:cut].sum() * lengths[cut - 1] + counts[cut:].sum() * lengths[-1], lengths[cut - 1]) for cut in range(1, 1399)]
+    assert found == [min(padded)[1], 1399]
+
+
 def test_bit_parallel_distance_equals_plain_search():
     chance = random.Random(4)
     for _ in range(200):
@@ -139,7 +153,7 @@ def test_edited_items_are_found_where_they_stand(spark, odd_documents):
     assert not ItemIndex([(1, item)], 0.1, 30).leaks(item[: len(item) // 2])
     extra = spark.createDataFrame([(90, f"Ka, lo. {edited.upper()}! Ka", "p", 1)], odd_documents.schema)
     documents = odd_documents.union(extra)
-    benchmark = spark.createDataFrame([(7, item), (8, None), (None, item), (9, ""), (10, "ka lo")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, None), (None, item), (9, ""), (10, ". !")], "item_id long, text string")
     (leak,) = benchmark_leaks(documents, benchmark).collect()
     assert (leak["doc_id"], leak["item_id"]) == (90, 7)
     assert 0 < leak["edits"] <= 6
@@ -148,6 +162,15 @@ def test_edited_items_are_found_where_they_stand(spark, odd_documents):
     assert benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_count_as_whole_words(spark):
+    texts = ["She said: Forty-two!", "forty two", "forty twos", "Forty one, two", "xforty two", None, "so forty\n\ntwo forty two"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Forty-two"), (2, "é")], "item_id long, text string")
+    found = {(r["doc_id"], r["start"], r["stop"]) for r in benchmark_leaks(documents, benchmark).collect()}
+    assert found == {(0, 10, 19), (1, 0, 9), (6, 3, 13)}
+    assert drop_leaking_documents(documents, benchmark).count() == 4
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, odd_documents):
     chance = random.Random(6)
     rows = [(i, "same text" if i % 3 == 0 else prose(chance, 20)) for i in range(3000)]
@@ -242,3 +265,14 @@ def test_long_conversation_keeps_its_order(spark):
     trees = replies_in_order(messages, "conv_id", ["turn"]).withColumn("score", F.lit(1.0))
     chats = {r["conv_id"]: parsed(r["text"]) for r in chat_conversations(trees, "conv_id").collect()}
     assert chats == {1: [("user", str(turn)) for turn in range(150)], None: [("user", "x")]}
+
+
+def test_an_open_head_ends_where_the_page_begins():
+    for page in (
+        "<head><title>T</title><article><p>Hello there</p></article>",
+        "<html><head><title>T</title><meta name=a>Hello there",
+        "<head><script>x()</script><style>y</style></head>Hello there",
+        "<title>T</title><p>Hello there",
+        "<head><noscript><img src=x>no</noscript><link rel=y><h1>Hello there</h1>",
+    ):
+        assert [block.text for block in page_blocks(page)] == ["Hello there"], page
