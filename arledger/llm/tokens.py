@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,11 @@ from arledger.llm.frames import batch_slices
 REMEMBERED_WORDS = 300_000
 #: Words given to the tokenizer in one call; its results take about a kilobyte each.
 ENCODED_AT_ONCE = 1 << 12
+#: Words that show whether the model alone gives a plain word's ids, and the marks that are split off.
+PROBES = ["It", "naïve", "ÉCOLE", ".", ","]
+#: Byte-level models write every byte as a visible sign: itself if it is one, else the next free one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - _VISIBLE))}
 _loaded: dict[int, tuple[Tokenizer, bool, dict[str, bytes]]] = {}
 
 
@@ -85,22 +91,43 @@ def ended_ids(content: str, texts: pa.Array, end_id: int) -> Iterator[pa.Array]:
         yield pa.Array.from_buffers(pa.binary(), len(ends), [None, borders, pa.py_buffer(whole)])
 
 
+def _plain(word: str) -> bool:
+    """Whether a word has only Latin letters, each with one lower-case form of one letter."""
+    return word.isalpha() and max(word) < "\u0250" and word.lower().isalpha()
+
+
+def _plain_ids(tokenizer: Tokenizer, word: str) -> bytes:
+    """Ids of a plain word, straight from the model: lower case and byte signs are all that comes before it."""
+    text = word.lower()
+    if not text.isascii():
+        text = text.encode().decode("latin-1").translate(BYTE_SIGNS)
+    return array("I", [token.id for token in tokenizer.model.tokenize(text)]).tobytes()
+
+
+def _whole_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    for some in (words[i : i + ENCODED_AT_ONCE] for i in range(0, len(words), ENCODED_AT_ONCE)):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield array("I", encoding.ids).tobytes()
+
+
 def _word_ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
-    """Ids of each word.  A full stop or comma after an ASCII letter is a token of its own; others can join the letter's."""
-    marks = {mark: np.array(tokenizer.encode(mark, add_special_tokens=False).ids, np.uint32).tobytes() for mark in (".", ",")}
-    ends = [word[-1:] if word[-1:] in marks and word[-2:-1].isascii() and word[-2:-1].isalpha() else "" for word in words]
-    bases = [word[:-1] if end else word for word, end in zip(words, ends)]
-    fresh = list({base for base in bases if base not in known})
-    found = {}
-    # The steps before the model do nothing to ASCII letters but lower their case.
-    letters = [word for word in fresh if word.isascii() and word.isalpha()]
-    for word in letters:
-        found[word] = np.array([token.id for token in tokenizer.model.tokenize(word.lower())], np.uint32).tobytes()
-    others = [word for word in fresh if word not in found]
-    for some in (others[i : i + ENCODED_AT_ONCE] for i in range(0, len(others), ENCODED_AT_ONCE)):
-        for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            found[word] = np.array(encoding.ids, np.uint32).tobytes()
-    ids = [(known.get(base) or found.get(base, b"")) + marks.get(end, b"") for base, end in zip(bases, ends)]
-    for word in fresh[: max(0, REMEMBERED_WORDS - len(known))]:
-        known[word] = found[word]
+    """Ids of each word.  A full stop or comma after a plain word is a token of its own."""
+    if not known:
+        known.update(zip(PROBES, _whole_ids(tokenizer, PROBES)))
+    model_alone = all(_plain_ids(tokenizer, word) == known.get(word) for word in PROBES if _plain(word))
+    ids = list(map(known.get, words))
+    fresh = [place for place, found in enumerate(ids) if found is None]
+    others = []
+    for place in fresh:
+        word = words[place]
+        mark = word[-1:] if word[-1:] in (".", ",") else ""
+        base = word[: len(word) - len(mark)]
+        if model_alone and _plain(base):
+            ids[place] = _plain_ids(tokenizer, base) + (known[mark] if mark else b"")
+        else:
+            others.append(place)
+    for place, found in zip(others, _whole_ids(tokenizer, [words[place] for place in others])):
+        ids[place] = found
+    for place in fresh[: max(0, REMEMBERED_WORDS - len(known))]:
+        known[words[place]] = ids[place]
     return ids

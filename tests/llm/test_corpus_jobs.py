@@ -70,6 +70,9 @@ def test_numbers_survive_packing():
 
 def test_words_give_the_ids_of_whole_texts(tokenizer):
     texts = ["It's  12.5% of\tTHE <|endoftext|>x", "", None, "Éa éa ﬁ naïve x 中文 test!!", " a ", "BELEDİYESİ. Sİ, A. z,"]
+    # Every letter that may count as plain, alone and among others.
+    letters = [chr(code) for code in range(33, 700) if chr(code).isalpha()]
+    texts += [" ".join(letters), " ".join(f"na{letter}x." for letter in letters), "ŒUVRE, ǅ ŉ ß. ªº ſ,"]
     library = Tokenizer.from_str(tokenizer)
     for counts, ids in encoded(tokenizer, pa.array(texts, pa.string())):
         whole = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
