@@ -25,9 +25,14 @@ def customer_directory(customers: DataFrame) -> DataFrame:
     return customers.select("id", "name", zero().alias("owed"), zero().alias("received"))
 
 
-def totals_per_customer_id(payment_lines: DataFrame) -> DataFrame:
-    """Owed and received per customer id text over accepted payment files."""
-    return payment_totals(payment_lines, ["customer_id"]).select("customer_id", "owed", "received")
+def totals_per_customer_id(payment_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Owed and received per customer id text over accepted payment files.
+
+    ``totals`` are the lines' totals per id if they are already computed.
+    """
+    if totals is None:
+        totals = payment_totals(payment_lines, ["customer_id"])
+    return totals.select("customer_id", "owed", "received")
 
 
 def attach_totals(directory: DataFrame, totals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,9 +75,14 @@ def with_date_label(per_date: DataFrame) -> DataFrame:
     )
 
 
-def daily_ledger(payment_lines: DataFrame) -> DataFrame:
-    """Owed and received per payment date of accepted payment files, with a dd/MM/yyyy label."""
-    return with_date_label(payment_totals(payment_lines, ["payment_date"]))
+def daily_ledger(payment_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Owed and received per payment date of accepted payment files, with a dd/MM/yyyy label.
+
+    ``totals`` are the lines' totals per date if they are already computed.
+    """
+    if totals is None:
+        totals = payment_totals(payment_lines, ["payment_date"])
+    return with_date_label(totals)
 
 
 def ledger_and_customer_totals(payment_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,9 +93,11 @@ def ledger_and_customer_totals(payment_lines: DataFrame) -> tuple[DataFrame, Dat
     than the lines), so the two sheets of the debtor report read them without
     scanning the payment lines twice.
     """
-    both = payment_totals_sets(payment_lines, [["payment_date"], ["customer_id"]]).checkpoint(eager=True)
-    ledger = with_date_label(both.where(F.col("key_set") == 0))
-    per_id = both.where(F.col("key_set") == 1).select("customer_id", "owed", "received")
+    both = payment_totals_sets(payment_lines, [["payment_date"], ["customer_id"]])
+    # Nothing is left out of a checkpoint later on, so only the columns in use go into it.
+    both = both.select("key_set", "payment_date", "customer_id", "owed", "received").checkpoint(eager=True)
+    ledger = daily_ledger(payment_lines, both.where(F.col("key_set") == 0))
+    per_id = totals_per_customer_id(payment_lines, both.where(F.col("key_set") == 1))
     return ledger, per_id
 
 

@@ -47,19 +47,38 @@ def load_tables(database: str, batch: int, customers: DataFrame, payments: DataF
     write_run(stored_payments(payments), f"{database}.{PAYMENTS}", batch)
 
 
-def daily_totals(database: str, batch: int, customers: DataFrame, payments: DataFrame) -> None:
-    """Add the accepted payments (report rules) to the totals per date."""
-    write_run(debtor.daily_ledger(payments), f"{database}.{DAILY_TOTALS}", batch)
+def daily_totals(
+    database: str, batch: int, customers: DataFrame, payments: DataFrame, ledger: DataFrame | None = None
+) -> None:
+    """Add the accepted payments (report rules) to the totals per date.
+
+    ``ledger`` is the daily ledger of the payments if it is already computed.
+    """
+    if ledger is None:
+        ledger = debtor.daily_ledger(payments)
+    write_run(ledger, f"{database}.{DAILY_TOTALS}", batch)
 
 
-def customer_totals(database: str, batch: int, customers: DataFrame, payments: DataFrame) -> None:
+def customer_totals(
+    database: str, batch: int, customers: DataFrame, payments: DataFrame, per_id: DataFrame | None = None
+) -> None:
     """Add accepted customers to the directory, and payments to the totals per id text.
 
     Payments count whether or not their customer has landed yet, so one that
-    arrives first belongs to its customer as soon as that appears.
+    arrives first belongs to its customer as soon as that appears.  ``per_id``
+    are the totals per id of the payments if they are already computed.
     """
+    if per_id is None:
+        per_id = debtor.totals_per_customer_id(payments)
     write_run(directory_entries(customers), f"{database}.{DIRECTORY_ENTRIES}", batch)
-    write_run(debtor.totals_per_customer_id(payments), f"{database}.{ID_TOTALS}", batch)
+    write_run(per_id, f"{database}.{ID_TOTALS}", batch)
+
+
+def debtor_totals(database: str, batch: int, customers: DataFrame, payments: DataFrame) -> None:
+    """:func:`daily_totals` and :func:`customer_totals` from one read of the payments."""
+    ledger, per_id = debtor.ledger_and_customer_totals(payments)
+    daily_totals(database, batch, customers, payments, ledger)
+    customer_totals(database, batch, customers, payments, per_id)
 
 
 def publish_debtor_report(folder: str):

@@ -84,6 +84,28 @@ def test_a_repeated_batch_replaces_its_totals(spark, database):
     assert file_jobs.read_daily_ledger(spark, database).first()["received"] == D("4.00")
 
 
+def test_both_debtor_totals_read_the_payments_once(spark, database):
+    texts = {"p.txt": ["1;01022015;1;2.00;t", ";01022015;1;3.00;f", "1;02022015;1;4.00;f"], "q.txt": ["1;01022015;1;x;t"]}
+    rows = spark.createDataFrame(line_rows(texts), LINE_SCHEMA)
+    customers = spark.createDataFrame(line_rows({"c.txt": ["1;;;;Ana", ";;;;"]}), LINE_SCHEMA)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    file_jobs.create_tables(spark, database)
+    file_jobs.debtor_totals(database, 0, customers, rows.mapInArrow(counted, LINE_SCHEMA))
+    assert read.value == 4
+    tables = [file_jobs.DAILY_TOTALS, file_jobs.ID_TOTALS, file_jobs.DIRECTORY_ENTRIES]
+    found = [sorted(map(str, spark.table(f"{database}.{table}").drop("batch").collect())) for table in tables]
+    for job in (file_jobs.daily_totals, file_jobs.customer_totals):
+        job(database, 0, customers, rows)
+    assert found == [sorted(map(str, spark.table(f"{database}.{table}").drop("batch").collect())) for table in tables]
+    assert [len(lines) for lines in found] == [2, 2, 2]
+
+
 def test_daily_summary_stream_counts_late_rows(spark, tmp_path, database):
     early = [(1, datetime.date(2015, 3, 1), 0, D("1.00"), True)]
     late = [(2, datetime.date(2013, 1, 1), 0, D("2.00"), False), (2, datetime.date(2015, 3, 1), 0, D("4.00"), False)]
