@@ -150,8 +150,10 @@ def load_new_files(
     if not own.isEmpty():
         return own.drop("run")
     seen = record.where("accepted") if retry_rejected else record
-    new_customers = customer_lines.join(seen, "file_name", "left_anti")
-    new_payments = payment_lines.join(seen, "file_name", "left_anti")
+    # The lines given may be all that ever landed, so they are searched for new files once.
+    columns = ("line_id", "file_name", "line_no", "line")
+    new_customers = customer_lines.select(*columns).join(seen, "file_name", "left_anti").checkpoint()
+    new_payments = payment_lines.select(*columns).join(seen, "file_name", "left_anti").checkpoint()
     verdicts = validate(new_customers, new_payments).checkpoint()
     write_run(stored_customers(new_customers, verdicts), f"{database}.{CUSTOMERS}", run)
     write_run(stored_payments(new_payments, verdicts), f"{database}.{PAYMENTS}", run)

@@ -26,5 +26,17 @@ def line_frame(spark, lines_by_file: dict[str, list[str]], start_id: int = 1):
     return spark.createDataFrame(line_rows(lines_by_file, start_id), LINE_SCHEMA)
 
 
+def counted_reads(rows):
+    """The same rows, and a counter of how many have been read in all."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def d(text: str) -> Decimal:
     return Decimal(text)

@@ -11,7 +11,7 @@ from arledger.schemas import LINE_SCHEMA, PAYMENTS_SCHEMA
 from arledger.sources.tables import create_database
 from arledger.streaming import file_jobs, files
 from arledger.streaming import jobs as streams
-from tests.helpers import BASE_TIME, line_rows
+from tests.helpers import BASE_TIME, counted_reads, line_rows
 
 D = Decimal
 
@@ -88,15 +88,9 @@ def test_both_debtor_totals_read_the_payments_once(spark, database):
     texts = {"p.txt": ["1;01022015;1;2.00;t", ";01022015;1;3.00;f", "1;02022015;1;4.00;f"], "q.txt": ["1;01022015;1;x;t"]}
     rows = spark.createDataFrame(line_rows(texts), LINE_SCHEMA)
     customers = spark.createDataFrame(line_rows({"c.txt": ["1;;;;Ana", ";;;;"]}), LINE_SCHEMA)
-    read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            read.add(batch.num_rows)
-            yield batch
-
+    counted, read = counted_reads(rows)
     file_jobs.create_tables(spark, database)
-    file_jobs.debtor_totals(database, 0, customers, rows.mapInArrow(counted, LINE_SCHEMA))
+    file_jobs.debtor_totals(database, 0, customers, counted)
     assert read.value == 4
     tables = [file_jobs.DAILY_TOTALS, file_jobs.ID_TOTALS, file_jobs.DIRECTORY_ENTRIES]
     found = [sorted(map(str, spark.table(f"{database}.{table}").drop("batch").collect())) for table in tables]

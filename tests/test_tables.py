@@ -6,7 +6,7 @@ import pytest
 
 from arledger.plans import load
 from arledger.sources.tables import create_database, create_table, replace_table, switch_table, write_aside, write_run
-from tests.helpers import line_frame
+from tests.helpers import counted_reads, line_frame
 
 
 @pytest.fixture()
@@ -62,3 +62,14 @@ def test_a_stopped_run_is_repeated_and_a_finished_one_adds_nothing(spark, databa
         assert load.load_new_files(database, customers, payments, "monday").count() == 3
     assert load.load_new_files(database, customers, payments, "tuesday").count() == 0
     assert spark.table(f"{database}.{load.PAYMENTS}").count() == spark.table(f"{database}.{load.CUSTOMERS}").count() == 1
+
+
+def test_a_load_reads_its_lines_once(spark, database):
+    # An empty line, a repeated line and a file with a malformed line are among them.
+    customers, customers_read = counted_reads(line_frame(spark, {"c.txt": ["1;;;;Ana", "1;;;;Ana"], "d.txt": [""]}))
+    payments, payments_read = counted_reads(line_frame(spark, {"p.txt": ["1;01012015;1;5;f"], "q.txt": ["x", "1;01012015;1;5;f"]}, 10))
+    for run, files in (("monday", 4), ("tuesday", 0)):
+        assert load.load_new_files(database, customers, payments, run).count() == files
+    assert (customers_read.value, payments_read.value) == (2 * 3, 2 * 3)
+    assert spark.table(f"{database}.{load.PAYMENTS}").count() == 1
+    assert spark.table(f"{database}.{load.CUSTOMERS}").count() == 2
